@@ -46,7 +46,7 @@ def confidential_access_department(clean_licenses: DataFrame, site_departments:
              .filter(F.col("department_canonical") != UNKNOWN_DEPARTMENT)
              .groupBy(F.col("department_canonical").alias("department"))
              .agg(F.countDistinct("user_upn").alias("eligible_users")))
-    confidential = sites.filter(F.col("new_label") == CONFIDENTIAL).select("site_id")
+    confidential = sites.filter(F.col("new_label") == CONFIDENTIAL).select("site_id").distinct()
     site_depts = site_department_keys(site_departments, aliases).join(confidential, "site_id")
     return (site_depts.join(users, "department", "left")
             .select("site_id", "department",

@@ -84,28 +84,49 @@ def counted_findings(detections: DataFrame) -> DataFrame:
     return with_clean_count(detections.select("site_id", "detection_type", "match_count"))
 
 
+def _raised(signal: str, base_rank):
+    """(policy rank, descriptor) from a joined signal column and the site's own rank."""
+    sig_rank = F.coalesce(F.col(f"{signal}.rank"), F.lit(-1))
+    policy_rank = F.greatest(base_rank, sig_rank)
+    return policy_rank, F.when(sig_rank == policy_rank, F.col(f"{signal}.descriptor"))
+
+
 def apply_label_policy(sites: DataFrame, findings: DataFrame, docs: DataFrame,
                        policy: LabelPolicy = STANDARD_POLICY) -> DataFrame:
     """Raise each cleaned site's label to its strongest policy signal; never lower it.
 
-    ``findings`` comes from ``counted_findings`` (scan exports) or from a content scan.
-
-    ``descriptor`` is that of the best signal at the resulting tier, null when no
-    signal reaches it. ``raised`` marks sites whose label went up.
+    ``findings`` comes from ``counted_findings`` (scan exports) or from a content
+    scan. ``descriptor`` is that of the best signal at the resulting tier, null when
+    no signal reaches it. ``raised`` marks sites whose label went up. Signals are
+    reduced to one row per site before they meet the sites.
     """
     signals = policy_signals(findings, docs, policy)
     joined = sites.select("site_id", "new_label").join(signals, "site_id", "left")
     base_rank = tier_rank("new_label")
-    sig_rank = F.coalesce(F.col("signal.rank"), F.lit(-1))
-    policy_rank = F.greatest(base_rank, sig_rank)
+    policy_rank, descriptor = _raised("signal", base_rank)
     return joined.select(
         "site_id", "new_label",
         rank_tier(policy_rank).alias("policy_label"),
-        F.when(sig_rank == policy_rank, F.col("signal.descriptor")).alias("descriptor"),
+        descriptor.alias("descriptor"),
         (policy_rank > base_rank).alias("raised"),
     )
 
 
+def compare_policies(sites: DataFrame, findings: DataFrame, docs: DataFrame,
+                     first: LabelPolicy, second: LabelPolicy) -> DataFrame:
+    """Each site's label under two policies side by side, and whether they differ."""
+    a = policy_signals(findings, docs, first).withColumnRenamed("signal", "_a")
+    b = policy_signals(findings, docs, second).withColumnRenamed("signal", "_b")
+    joined = (sites.select("site_id", "new_label").join(a, "site_id", "left")
+              .join(b, "site_id", "left"))
+    base_rank = tier_rank("new_label")
+    rank_a, _ = _raised("_a", base_rank)
+    rank_b, _ = _raised("_b", base_rank)
+    return joined.select("site_id", "new_label", rank_tier(rank_a).alias(f"{first.name}_label"),
+                         rank_tier(rank_b).alias(f"{second.name}_label"),
+                         (rank_a != rank_b).alias("differs"))
+
+
 # ---------------------------------------------------------------- reviews
 
 def valid_reviews(targets: DataFrame) -> DataFrame:

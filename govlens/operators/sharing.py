@@ -37,7 +37,8 @@ def link_revocation_list(links: DataFrame, sites: DataFrame) -> DataFrame:
     """Anonymous links to revoke (Internal and above) or review (Unlabeled or unknown
     site); links to Public sites are left alone. One row per link row."""
     anonymous = links.filter(F.col("link_type") == "anonymous")
-    joined = anonymous.join(sites.select("site_id", "new_label"), "site_id", "left")
+    labels = sites.select("site_id", "new_label").distinct()
+    joined = anonymous.join(labels, "site_id", "left")
     action = (F.when(F.col("new_label").isin("Internal", "Confidential", RESTRICTED), "revoke")
               .when(F.col("new_label").isNull() | (F.col("new_label") == "Unlabeled"), "review"))
     return (joined.withColumn("action", action).filter(F.col("action").isNotNull())
@@ -97,7 +98,7 @@ def external_domain_exposure(sites: DataFrame, links: DataFrame) -> DataFrame:
                         & (F.col("domain") != ANY_DOMAIN))
                 .groupBy("domain", "site_id").agg(F.count("*").alias("links")))
     sensitive = sites.filter(F.col("new_label").isin("Confidential", RESTRICTED)).select(
-        "site_id", "new_label")
+        "site_id", "new_label").distinct()
     joined = per_site.join(sensitive, "site_id")
     return joined.groupBy("domain").agg(
         F.sum("links").alias("links"),
@@ -110,5 +111,5 @@ def required_protections(sites: DataFrame, controls: DataFrame) -> DataFrame:
     """Controls each site needs for its tier; one row per site and distinct control."""
     per_label = (controls.filter(F.col("control").isNotNull())
                  .select(F.col("label").alias("new_label"), "control").distinct())
-    return sites.select("site_id", "new_label").join(per_label, "new_label").select(
-        "site_id", "new_label", "control")
+    return (sites.select("site_id", "new_label").join(per_label, "new_label")
+            .select("site_id", "new_label", "control").distinct())

@@ -3,10 +3,12 @@ including the small table copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from govlens.plans import audit, risk
-from tests.conftest import assert_matches_sql
+from govlens.plans import audit, documents, policy, risk, sharing_access
+from tests.conftest import assert_matches_sql, data_root
 
 CASES = [
     ("audit_datapack_clean", audit.audit_datapack_clean, audit.AUDIT_DATAPACK_CLEAN_SQL),
@@ -48,14 +50,47 @@ CASES = [
     ("monthly_detection_trend", risk.monthly_detection_trend, risk.MONTHLY_DETECTION_TREND_SQL),
     ("guest_exposure_sites", risk.guest_exposure_sites, risk.GUEST_EXPOSURE_SITES_SQL),
     ("scan_run_changes", risk.scan_run_changes, risk.SCAN_RUN_CHANGES_SQL),
+    ("label_policy_standard", policy.label_policy_standard, policy.LABEL_POLICY_STANDARD_SQL),
+    ("label_policy_strict", policy.label_policy_strict, policy.LABEL_POLICY_STRICT_SQL),
+    ("policy_label_comparison", policy.policy_label_comparison,
+     policy.POLICY_LABEL_COMPARISON_SQL),
+    ("policy_assistant_scope", policy.policy_assistant_scope, policy.POLICY_ASSISTANT_SCOPE_SQL),
+    ("assistant_scope", policy.assistant_scope, policy.ASSISTANT_SCOPE_SQL),
+    ("assign_target_labels", policy.assign_target_labels, policy.ASSIGN_TARGET_LABELS_SQL),
+    ("reviewed_label_upsert", policy.reviewed_label_upsert, policy.REVIEWED_LABEL_UPSERT_SQL),
+    ("required_protections", policy.required_protections, policy.REQUIRED_PROTECTIONS_SQL),
+    ("inherit_labels", policy.inherit_labels, policy.INHERIT_LABELS_SQL),
+    ("link_revocation_list", sharing_access.link_revocation_list,
+     sharing_access.LINK_REVOCATION_LIST_SQL),
+    ("restricted_external_sharing", sharing_access.restricted_external_sharing,
+     sharing_access.RESTRICTED_EXTERNAL_SHARING_SQL),
+    ("site_sharing_profile", sharing_access.site_sharing_profile,
+     sharing_access.SITE_SHARING_PROFILE_SQL),
+    ("external_domain_exposure", sharing_access.external_domain_exposure,
+     sharing_access.EXTERNAL_DOMAIN_EXPOSURE_SQL),
+    ("confidential_access_grants", sharing_access.confidential_access_grants,
+     sharing_access.CONFIDENTIAL_ACCESS_GRANTS_SQL),
+    ("confidential_access_department", sharing_access.confidential_access_department,
+     sharing_access.CONFIDENTIAL_ACCESS_DEPARTMENT_SQL),
+    ("department_readiness", sharing_access.department_readiness,
+     sharing_access.DEPARTMENT_READINESS_SQL),
+    ("user_confidential_exposure", sharing_access.user_confidential_exposure,
+     sharing_access.USER_CONFIDENTIAL_EXPOSURE_SQL),
+    ("grants_to_inactive_accounts", sharing_access.grants_to_inactive_accounts,
+     sharing_access.GRANTS_TO_INACTIVE_ACCOUNTS_SQL),
+    ("document_auto_labelling", documents.document_auto_labelling,
+     documents.DOCUMENT_AUTO_LABELLING_SQL),
+    ("document_label_distribution", documents.document_label_distribution,
+     documents.DOCUMENT_LABEL_DISTRIBUTION_SQL),
+    ("site_document_label_gap", documents.site_document_label_gap,
+     documents.SITE_DOCUMENT_LABEL_GAP_SQL),
+    ("exact_duplicate_documents", documents.exact_duplicate_documents,
+     documents.EXACT_DUPLICATE_DOCUMENTS_SQL),
 ]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, folder, name, job, sql):
-    from tests.conftest import data_root
-    import os
-
     data_dir = os.path.join(data_root(), folder)
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
