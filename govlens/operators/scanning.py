@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from govlens.session import spread
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -40,12 +42,16 @@ DETECTORS = (
 )
 
 
-def _matches(text, detector: Detector):
-    found = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
+def _count_and_first(text, detector: Detector):
+    """Number of matches and the first match. Plain detectors count without building
+    an array of matches; card numbers need the matches for the Luhn check."""
     if detector.luhn:
-        found = F.filter(found, lambda m: F.call_function(
-            "luhn_check", F.regexp_replace(m, "[^0-9]", "")))
-    return found
+        found = F.filter(F.regexp_extract_all(text, F.lit(detector.pattern), 0),
+                         lambda m: F.call_function("luhn_check", F.regexp_replace(m, "[^0-9]", "")))
+        return F.size(found).cast("bigint"), F.try_element_at(found, F.lit(1))
+    count = F.regexp_count(text, F.lit(detector.pattern)).cast("bigint")
+    first = F.when(count > 0, F.regexp_extract(text, detector.pattern, 0))
+    return count, first
 
 
 def _mask(value):
@@ -64,11 +70,11 @@ def scan_content(docs: DataFrame, detectors=DETECTORS) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     per_detector = []
     for det in detectors:
-        found = _matches(text, det)
+        count, first = _count_and_first(text, det)
         per_detector.append(F.struct(
             F.lit(det.name).alias("detector"), F.lit(det.detection_type).alias("detection_type"),
-            F.size(found).cast("bigint").alias("n"), _mask(F.try_element_at(found, F.lit(1))).alias("first")))
-    hits = docs.select("doc_id", "site_id", F.col("modified_at").alias("scanned_at"),
+            count.alias("n"), _mask(first).alias("first")))
+    hits = spread(docs).select("doc_id", "site_id", F.col("modified_at").alias("scanned_at"),
                        F.explode(F.array(*per_detector)).alias("hit"))
     return hits.filter(F.col("hit.n") > 0).select(
         "doc_id", "site_id", "hit.detection_type", "hit.detector",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govlens.operators.documents import text_digest
+from govlens.session import spread
 
 SHINGLE_WORDS = 5
 
@@ -23,10 +24,10 @@ def shingle_sets(docs: DataFrame, k: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, digest, shingles): distinct 64-bit hashes of the k-word runs of the
     lower-cased text split on white space; documents with fewer than k words drop."""
     words = F.filter(F.split(F.lower(F.col("text")), r"\s+"), lambda w: w != "")
-    with_words = docs.filter(F.col("text").isNotNull()).select(
+    with_words = spread(docs.filter(F.col("text").isNotNull())).select(
         "doc_id", text_digest().alias("digest"), words.alias("_words"))
     with_words = with_words.filter(F.size("_words") >= k)
-    starts = F.sequence(F.lit(1), F.size("_words") - k + 1)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_words") - k + 1, F.lit(1)))
     shingles = F.array_distinct(F.transform(
         starts, lambda i: F.xxhash64(F.array_join(F.slice("_words", i, k), " "))))
     return with_words.select("doc_id", "digest", shingles.alias("shingles"))

@@ -58,10 +58,13 @@ def content_scan_exposure(spark: SparkSession, data_dir: str,
     """
     docs = table(spark, data_dir, "doc_texts")
     sites = cleaned_sites(spark, data_dir)
-    found = scanning.scan_content(docs)
-    raised = labeling.apply_label_policy(sites, found, docs, STANDARD_POLICY)
-    per_type = found.groupBy("site_id", "detection_type").agg(
+    per_type = scanning.scan_content(docs).groupBy("site_id", "detection_type").agg(
         F.count("*").alias("documents"), F.sum("match_count_clean").alias("matches"))
+    # The per-site totals feed the policy too, so the corpus is scanned once and the
+    # aggregated findings are reused by both branches.
+    findings = per_type.select("site_id", "detection_type",
+                               F.col("matches").alias("match_count_clean"))
+    raised = labeling.apply_label_policy(sites, findings, docs, STANDARD_POLICY)
     report = per_type.join(raised, "site_id").select(
         "site_id", "new_label", "policy_label", "detection_type", "documents", "matches",
         accessible("new_label").alias("exposed_now"),

@@ -12,7 +12,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.govlens.outputDir"
 
@@ -57,3 +57,16 @@ def job_output_dir(spark: SparkSession, job: str, output_dir: str | None = None)
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or checkpoint_root(spark)
     run = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     return f"{base.rstrip('/')}/govlens/{job}/{run}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy row work over all cores when the input has too few partitions.
+
+    A few large files (or one row group) scan as a handful of partitions; regex and
+    hashing over long texts would then run in a few tasks. Large inputs already scan
+    as many partitions, and are left as they are, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
