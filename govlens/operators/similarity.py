@@ -2,10 +2,10 @@
 
 Plan: exact copies are first collapsed to one representative per text digest. Each
 representative's set of five-word shingles is hashed and summarised by a MinHash
-signature computed inside the row with higher-order functions (no shuffle, no
-Python). Locality-sensitive banding (``bands`` x ``rows``) turns signatures into
-bucket keys; only documents sharing a bucket become candidates, and every candidate
-is verified with the exact Jaccard similarity of the shingle sets. With 20 bands of 5
+signature: shingles are exploded and the seeded minimums aggregated per document in
+generated code (no Python). Locality-sensitive banding (``bands`` x ``rows``) turns
+signatures into bucket keys; only documents sharing a bucket become candidates, and
+every candidate is verified with the exact Jaccard similarity of the shingle sets. With 20 bands of 5
 rows, a pair at similarity 0.9 is missed with probability below 1e-7.
 """
 
@@ -34,15 +34,19 @@ def shingle_sets(docs: DataFrame, k: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def minhash_bands(shingles: DataFrame, bands: int = 20, rows: int = 5) -> DataFrame:
-    """(rep_id, bucket): one bucket key per band of the MinHash signature."""
-    def minhash(seed: int):
-        return F.array_min(F.transform("shingles", lambda h: F.xxhash64(h, F.lit(seed))))
+    """(rep_id, bucket): one bucket key per band of the MinHash signature.
 
-    keys = []
-    for band in range(bands):
-        parts = [minhash(band * rows + r) for r in range(rows)]
-        keys.append(F.xxhash64(F.lit(band), *parts))
-    return shingles.select("rep_id", F.explode(F.array(*keys)).alias("bucket"))
+    Shingles are exploded to one row each so the ``bands * rows`` seeded hashes run
+    in generated code; the per-document minimum is a partial (map-side) aggregate, so
+    only one signature row per document and partition is shuffled.
+    """
+    seeds = range(bands * rows)
+    exploded = shingles.select("rep_id", F.explode("shingles").alias("_h"))
+    signature = exploded.groupBy("rep_id").agg(
+        *[F.min(F.xxhash64("_h", F.lit(seed))).alias(f"_m{seed}") for seed in seeds])
+    keys = [F.xxhash64(F.lit(band), *[F.col(f"_m{band * rows + r}") for r in range(rows)])
+            for band in range(bands)]
+    return signature.select("rep_id", F.explode(F.array(*keys)).alias("bucket"))
 
 
 def jaccard(a: str, b: str):
