@@ -69,14 +69,16 @@ def reachability(edges: DataFrame, src: str = "output_id", dst: str = "source_id
     step = _persist_step(step)
     frontier = _persist_step(step.select(F.col("_from").alias(src), F.col("_to").alias("node"),
                                          F.lit(1).alias("depth")))
+    # Every frontier is checkpointed once; what has been reached is the union of the
+    # frontiers so far, so no iteration rewrites the pairs found before it.
     reached = frontier
     for _ in range(max_iterations):
         extended = (frontier.join(step, frontier["node"] == step["_from"])
                     .select(src, F.col("_to").alias("node"), (F.col("depth") + 1).alias("depth"))
                     .groupBy(src, "node").agg(F.min("depth").alias("depth")))
         fresh = _persist_step(extended.join(reached, [src, "node"], "left_anti"))
-        if fresh.limit(1).count() == 0:
+        if fresh.isEmpty():
             break
-        reached = _persist_step(reached.unionByName(fresh))
+        reached = reached.unionByName(fresh)
         frontier = fresh
     return reached
