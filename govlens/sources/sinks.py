@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,9 +19,19 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     return path
 
 
-def write_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write each named table under ``root/<name>``; returns name -> path."""
-    return {name: write_table(df, f"{root.rstrip('/')}/{name}", fmt) for name, df in tables.items()}
+def write_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet",
+                 concurrency: int = 8) -> dict[str, str]:
+    """Write each named table under ``root/<name>``; returns name -> path.
+
+    The writes are independent Spark jobs, submitted from a few threads at once so
+    small report tables run beside the large ones instead of waiting behind them.
+    Any failed write raises here.
+    """
+    base = root.rstrip("/")
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(tables)))) as pool:
+        futures = {name: pool.submit(write_table, df, f"{base}/{name}", fmt)
+                   for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
