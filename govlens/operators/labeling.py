@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from govlens.functions import assigned_label, document_rule, norm_key, rank_tier, scope_of, tier_rank
 from govlens.functions.labels import literal_map
 from govlens.operators.detections import with_clean_count
+from govlens.session import spread
 from govlens.taxonomy import DOCUMENT_RULES, STANDARD_POLICY, TIER_RANK, LabelPolicy
 
 
@@ -61,7 +62,8 @@ def policy_signals(findings: DataFrame, docs: DataFrame,
                               & F.col("detection_type").isin(*policy.finding_types))
                .select("site_id", _case(F.col("detection_type"), policy.finding_types, order)
                        .alias("signal")))
-    lowered = F.lower(F.coalesce(F.col("text"), F.lit("")))
+    # Lower-cased once per document in its own projection, so each term test reuses it.
+    lowered = F.col("_lowered")
     text_signal = None
     # Terms are tested strongest first, so the first hit is the document's best text signal.
     ranked_terms = sorted(policy.text_terms.items(),
@@ -72,7 +74,10 @@ def policy_signals(findings: DataFrame, docs: DataFrame,
         hit = lowered.contains(term)
         text_signal = F.when(hit, sig) if text_signal is None else text_signal.when(hit, sig)
     dir_signal = _case(norm_key("directory"), policy.directories, order)
-    doc_rows = docs.select("site_id", F.array(text_signal, dir_signal).alias("_sigs"))
+    doc_rows = (spread(docs)
+                .select("site_id", "directory",
+                        F.lower(F.coalesce(F.col("text"), F.lit(""))).alias("_lowered"))
+                .select("site_id", F.array(text_signal, dir_signal).alias("_sigs")))
     document = (doc_rows.select("site_id", F.explode("_sigs").alias("signal"))
                 .filter(F.col("signal").isNotNull()))
     return (finding.unionByName(document)

@@ -9,6 +9,7 @@ from govlens.functions import accessible
 from govlens.operators import documents, labeling, scanning, similarity
 from govlens.plans.common import cleaned_sites, table, write_report
 from govlens.plans.sql_parts import CLEAN_SITES, rank, strip, tier, with_ctes
+from govlens.session import checkpoint_root
 from govlens.taxonomy import DOCUMENT_RULES, STANDARD_POLICY
 
 
@@ -60,8 +61,11 @@ def content_scan_exposure(spark: SparkSession, data_dir: str,
     sites = cleaned_sites(spark, data_dir)
     per_type = scanning.scan_content(docs).groupBy("site_id", "detection_type").agg(
         F.count("*").alias("documents"), F.sum("match_count_clean").alias("matches"))
-    # The per-site totals feed the policy too, so the corpus is scanned once and the
-    # aggregated findings are reused by both branches.
+    # The per-site totals feed both the policy and the report. They are written once
+    # to the shared checkpoint folder (one row per site and type, far smaller than the
+    # corpus), so the corpus is scanned once rather than once per branch.
+    checkpoint_root(spark)
+    per_type = per_type.checkpoint(eager=True)
     findings = per_type.select("site_id", "detection_type",
                                F.col("matches").alias("match_count_clean"))
     raised = labeling.apply_label_policy(sites, findings, docs, STANDARD_POLICY)
