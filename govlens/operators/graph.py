@@ -24,20 +24,21 @@ def _persist_step(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bipartite_components(memberships: DataFrame, member: str, group: str,
-                         max_iterations: int = 200) -> DataFrame:
+def bipartite_components(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Connected components of members linked through shared groups.
 
     ``memberships`` has one row per (member, group). Two members are linked when they
     share a group; the component label is the smallest member id. Labels propagate
     member -> group -> member by ``min`` until stable; no member pairs are listed.
+    Labels only ever decrease, so the loop ends; it has no iteration cap, because a
+    capped loop would return split components for long chains.
     Returns (member, component).
     """
     edges = memberships.select(member, group).distinct()
     edges = _persist_step(edges)
     labels = _persist_step(edges.select(member).distinct()
                            .withColumn("component", F.col(member)))
-    for _ in range(max_iterations):
+    while True:
         group_min = (edges.join(labels, member)
                      .groupBy(group).agg(F.min("component").alias("_group_min")))
         member_min = (edges.join(group_min, group)
@@ -54,13 +55,13 @@ def bipartite_components(memberships: DataFrame, member: str, group: str,
     return labels
 
 
-def reachability(edges: DataFrame, src: str = "output_id", dst: str = "source_id",
-                 max_iterations: int = 200) -> DataFrame:
+def reachability(edges: DataFrame, src: str = "output_id", dst: str = "source_id") -> DataFrame:
     """All nodes reachable from each source node, with the fewest edges to each.
 
     ``edges`` has (src, dst); a null dst becomes the single ``NULL_NODE``. Paths go
     through any node that is itself a source. Breadth-first: each round extends only
-    the newest frontier and drops pairs already reached, so cycles end.
+    the newest frontier and drops pairs already reached, so cycles end and the loop
+    stops once no new pair appears, however deep the lineage goes.
     Returns (src, node, depth).
     """
     step = (edges.select(F.col(src).alias("_from"),
@@ -72,7 +73,7 @@ def reachability(edges: DataFrame, src: str = "output_id", dst: str = "source_id
     # Every frontier is checkpointed once; what has been reached is the union of the
     # frontiers so far, so no iteration rewrites the pairs found before it.
     reached = frontier
-    for _ in range(max_iterations):
+    while True:
         extended = (frontier.join(step, frontier["node"] == step["_from"])
                     .select(src, F.col("_to").alias("node"), (F.col("depth") + 1).alias("depth"))
                     .groupBy(src, "node").agg(F.min("depth").alias("depth")))

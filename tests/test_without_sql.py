@@ -207,3 +207,37 @@ def test_match_count_quantiles_within_rank_bounds(spark, data_dir):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks, f"{v} does not occur for {t}"
             assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_components_follow_a_long_chain(spark):
+    from govlens.operators.graph import bipartite_components
+    # A chain m00 - g0 - m01 - g1 - ... where the smallest id must travel every hop,
+    # listed in reverse so no partition sees the answer early, plus a lone member.
+    n = 14
+    rows = [(f"m{i:02d}", f"g{i}") for i in range(n)] + [(f"m{i + 1:02d}", f"g{i}") for i in range(n)]
+    rows = list(reversed(rows)) + [("solo", "gx"), ("solo", "gx")]
+    got = dict(bipartite_components(spark.createDataFrame(rows, "member string, grp string"),
+                                    "member", "grp").collect())
+    assert got == {**{f"m{i:02d}": "m00" for i in range(n + 1)}, "solo": "solo"}
+
+
+def test_reachability_follows_deep_paths_and_cycles(spark):
+    from govlens.operators.graph import NULL_NODE, reachability
+    # A path o0 -> o1 -> ... -> o11 -> o3 (a cycle back), and a null source on o11.
+    edges = [(f"o{i}", f"o{i + 1}") for i in range(11)] + [("o11", "o3"), ("o11", None)]
+    got = {(r[0], r[1]): r[2] for r in reachability(
+        spark.createDataFrame(edges, "output_id string, source_id string")).collect()}
+    adj = defaultdict(list)
+    for a, b in edges:
+        adj[a].append(b if b is not None else NULL_NODE)
+    want = {}
+    for start in adj:
+        seen, queue = {}, deque([(start, 0)])
+        while queue:
+            node, depth = queue.popleft()
+            for nxt in adj.get(node, []):
+                if nxt not in seen:
+                    seen[nxt] = depth + 1
+                    queue.append((nxt, depth + 1))
+        want.update({(start, node): d for node, d in seen.items()})
+    assert got == want
