@@ -91,25 +91,36 @@ def scan_run_changes(detections: DataFrame) -> DataFrame:
     clean count. Each pass is compared with the previous distinct pass of the whole
     table. The pass list has one entry per scan pass (monthly), so it is collected into
     one small array, not the data.
+
+    One pass over the findings: each present row counts for its own pass and, shifted,
+    as "present before" for the next pass; one aggregation per (site, type, pass) then
+    compares the two, pre-combined map-side so repeated or hot rows cost nothing extra.
     """
     present = (with_clean_count(detections)
                .filter(F.col("site_id").isNotNull() & F.col("detection_type").isNotNull()
                        & F.col("scan_run").isNotNull() & (F.col("match_count_clean") > 0))
-               .select("site_id", "detection_type", "scan_run").distinct())
-    runs = (detections.filter(F.col("scan_run").isNotNull())
-            .agg(F.array_sort(F.collect_set("scan_run")).alias("runs"))
-            .select(F.posexplode("runs").alias("pos", "scan_run"), "runs")
-            .filter(F.col("pos") > 0)
-            .select("scan_run", F.element_at("runs", F.col("pos")).alias("prev_run")))
+               .select("site_id", "detection_type", "scan_run"))
+    passes = (detections.filter(F.col("scan_run").isNotNull())
+              .agg(F.array_sort(F.collect_set("scan_run")).alias("runs"))
+              .select(F.posexplode("runs").alias("pos", "scan_run"), "runs")
+              .select("scan_run",
+                      F.when(F.col("pos") > 0, F.get("runs", F.col("pos") - 1)).alias("prev_run"),
+                      F.get("runs", F.col("pos") + 1).alias("next_run")))
     pair = ["site_id", "detection_type"]
-    previous = present.withColumnRenamed("scan_run", "prev_run")
-    new = (present.join(runs, "scan_run")
-           .join(previous, pair + ["prev_run"], "left_anti")
-           .select(*pair, "scan_run", F.lit("new").alias("status")))
-    resolved = (previous.join(runs, "prev_run")
-                .join(present, pair + ["scan_run"], "left_anti")
-                .select(*pair, "scan_run", F.lit("resolved").alias("status")))
-    return new.unionByName(resolved)
+    here = F.struct(F.col("scan_run").alias("run"), F.lit(True).alias("now"),
+                    F.lit(False).alias("before"), F.col("prev_run").isNotNull().alias("compared"))
+    after = F.struct(F.col("next_run").alias("run"), F.lit(False).alias("now"),
+                     F.lit(True).alias("before"), F.lit(True).alias("compared"))
+    events = (present.join(passes, "scan_run")
+              .select(*pair, F.explode(F.array(here, after)).alias("e"))
+              .filter(F.col("e.run").isNotNull())
+              .groupBy(*pair, F.col("e.run").alias("scan_run"))
+              .agg(F.max("e.now").alias("now"), F.max("e.before").alias("before"),
+                   F.max("e.compared").alias("compared")))
+    status = (F.when(F.col("now") & ~F.col("before") & F.col("compared"), F.lit("new"))
+              .when(~F.col("now") & F.col("before"), F.lit("resolved")))
+    return (events.select(*pair, "scan_run", status.alias("status"))
+            .filter(F.col("status").isNotNull()))
 
 
 def match_count_quantiles(detections: DataFrame, accuracy: int = 10_000) -> DataFrame:
