@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govlens.operators.documents import text_digest
-from govlens.session import spread
+from govlens.session import spread, staged
 
 SHINGLE_WORDS = 5
 
@@ -59,7 +59,11 @@ def near_duplicate_documents(docs: DataFrame, threshold: float = 0.8, bands: int
                              rows: int = 5) -> DataFrame:
     """Pairs doc_a < doc_b whose shingle sets have Jaccard similarity >= ``threshold``,
     with the exact similarity (exact copies 1.0)."""
-    sets = shingle_sets(docs)
+    # The corpus is read and tokenised once: the shingle hashes are written as a
+    # columnar table in the shared checkpoint folder, and the copy, member and
+    # representative steps below read it (the member joins only its two id columns)
+    # instead of re-scanning and re-tokenising the texts.
+    sets = staged(shingle_sets(docs), "shingle_sets")
     members = sets.select("doc_id", "digest")
     reps = (sets.groupBy("digest")
             .agg(F.min("doc_id").alias("rep_id"), F.first("shingles").alias("shingles")))

@@ -70,3 +70,17 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but the written table is columnar, so a
+    later step that needs only a few of its columns reads only those. Each call writes
+    to a new folder, so concurrent or repeated runs never share files.
+    """
+    spark = df.sparkSession
+    run = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    path = f"{checkpoint_root(spark).rstrip('/')}/govlens-staged/{name}/{run}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
