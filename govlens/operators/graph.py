@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from govlens.session import checkpoint_root
+from govlens.session import checkpoint_root, staged, unstage
 
 # Stand-in node for a null source: all null sources are one node, which is neither a
 # site nor an output.
@@ -24,35 +24,54 @@ def _persist_step(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as links of two columns.
+
+    Returns (node, component) for every node that some link joins to another one; the
+    component is its smallest node. Alternating "star" steps hang each node's larger
+    neighbours, then its smaller ones, on its smallest neighbour. Chains halve with
+    each round, so the rounds grow with the logarithm of a component's diameter, and
+    no node pairs beyond the links are ever listed. Links with a null end are ignored.
+    """
+    left, right = (F.col(f"`{c}`") for c in links.columns)
+    edges = staged(links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other"))
+                   .where(left.isNotNull() & right.isNotNull() & (left != right)).distinct(), "edges")
+    mark = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        if state == mark or not state[0]:
+            break
+        mark = state
+        both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        least = both.groupBy("node").agg(F.min("other").alias("_least"))
+        larger = (both.where("other > node").join(least, "node")
+                  .select(F.col("other").alias("node"), F.least("node", "_least").alias("other")).distinct())
+        least = larger.groupBy("node").agg(F.min("other").alias("_least"))
+        smaller = (larger.join(least, "node")
+                   .select(F.explode(F.array(F.struct("node", F.col("_least").alias("other")),
+                                             F.struct(F.col("other").alias("node"), F.col("_least").alias("other"))))
+                           .alias("e")).select("e.*").where("node != other").distinct())
+        fresh = staged(smaller, "edges")
+        unstage(edges)
+        edges = fresh
+    roots = edges.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
+    return edges.select("node", F.col("other").alias("component")).unionByName(roots)
+
+
 def bipartite_components(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Connected components of members linked through shared groups.
 
     ``memberships`` has one row per (member, group). Two members are linked when they
-    share a group; the component label is the smallest member id. Labels propagate
-    member -> group -> member by ``min`` until stable; no member pairs are listed.
-    Labels only ever decrease, so the loop ends; it has no iteration cap, because a
-    capped loop would return split components for long chains.
+    share a group; the component label is the smallest member id. Each group links its
+    members to its smallest one, so no member pairs are listed.
     Returns (member, component).
     """
-    edges = memberships.select(member, group).distinct()
-    edges = _persist_step(edges)
-    labels = _persist_step(edges.select(member).distinct()
-                           .withColumn("component", F.col(member)))
-    while True:
-        group_min = (edges.join(labels, member)
-                     .groupBy(group).agg(F.min("component").alias("_group_min")))
-        member_min = (edges.join(group_min, group)
-                      .groupBy(member).agg(F.min("_group_min").alias("_member_min")))
-        updated = _persist_step(
-            labels.join(member_min, member, "left")
-            .select(member, F.least("component", F.coalesce("_member_min", "component"))
-                    .alias("component")))
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), member)
-                   .filter(F.col("component") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+    pairs = memberships.select(member, group).distinct()
+    first = pairs.groupBy(group).agg(F.min(member).alias("_first"))
+    found = connected_components(pairs.join(first, group).select(member, "_first"))
+    return (pairs.select(member).distinct()
+            .join(found.withColumnRenamed("node", member), member, "left")
+            .select(member, F.coalesce("component", member).alias("component")))
 
 
 def reachability(edges: DataFrame, src: str = "output_id", dst: str = "source_id") -> DataFrame:

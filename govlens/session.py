@@ -8,6 +8,7 @@ because a machine-local folder would not survive losing an executor.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import time
 import uuid
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.govlens.outputDir"
 
+_staged_paths: set[str] = set()
+
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "govlens") -> SparkSession:
@@ -77,10 +80,30 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage like ``checkpoint()``, but the written table is columnar, so a
     later step that needs only a few of its columns reads only those. Each call writes
-    to a new folder, so concurrent or repeated runs never share files.
+    to a new folder, so concurrent or repeated runs never share files. The folder goes
+    with ``unstage``, or else when the Python process ends.
     """
     spark = df.sparkSession
     run = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     path = f"{checkpoint_root(spark).rstrip('/')}/govlens-staged/{name}/{run}"
+    if not _staged_paths:
+        atexit.register(_remove_staged, spark, _staged_paths)
+    _staged_paths.add(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    table.staged_path = path
+    return table
+
+
+def unstage(table: DataFrame) -> None:
+    """Remove the files of a table that ``staged`` wrote, once nothing reads it any more."""
+    path = table.staged_path
+    _remove_staged(table.sparkSession, {path})
+    _staged_paths.discard(path)
+
+
+def _remove_staged(spark: SparkSession, paths: set[str]) -> None:
+    jvm = spark.sparkContext._jvm
+    for path in sorted(paths):
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
