@@ -18,6 +18,7 @@ import os
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,9 +27,9 @@ from tokenizers import Tokenizer
 
 from govlens.llm.texts import with_text_columns
 
-LEAF_CHARS = 1024
+LEAF_CHARS = 2048
 WINDOW_CHARS = 48
-KNOWN_RUNS = 600_000
+KNOWN_RUNS = 1_000_000
 #: Python counts these control characters as white space, Unicode and the tokenizers library do not.
 _NO_SPACE = {c: None for c in map(chr, range(0x1C, 0x20))}
 
@@ -51,6 +52,8 @@ class TreeEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
+        if len(self.known) > KNOWN_RUNS:
+            self.known.clear()
         trees = [self._halve(t) for t in texts]
         leaves = [leaf.split() for tree in trees for leaf in tree]
         self._learn(leaves)
@@ -59,7 +62,9 @@ class TreeEncoder:
             if any(c in text for c in _NO_SPACE):
                 done.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
             else:
-                done.append(b"".join(map(self._bytes, self._join(tree, leaves[at:at + len(tree)]))))
+                runs = self._join(tree, leaves[at:at + len(tree)])
+                done.append(b"".join([self.known[run] if type(run) is str else np.array(run.ids, "<u4").tobytes()
+                                      for run in runs]))
             at += len(tree)
         return done
 
@@ -73,15 +78,10 @@ class TreeEncoder:
 
     def _learn(self, leaves: list[list[str]]) -> None:
         """Encode all runs of the leaves that are not known yet in one call."""
-        if len(self.known) > KNOWN_RUNS:
-            self.known.clear()
         fresh = list(set().union(*leaves).difference(self.known))
         for run, made in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
             self.known[run] = np.array(made.ids, "<u4").tobytes()
 
-    def _bytes(self, run: str | Long) -> bytes:
-        return np.array(run.ids, "<u4").tobytes() if isinstance(run, Long) else self.known[run]
-
     def _join(self, tree: list[str], parts: list[list]) -> list[str | Long]:
         """Join neighbouring halves level by level; parts are lists of runs."""
         glued = [bool(a and b) and not a[-1].isspace() and not b[0].isspace() for a, b in zip(tree, tree[1:], strict=False)]
@@ -152,6 +152,19 @@ def _border_after(spans: list[tuple[int, int]], place: int) -> int:
     return at
 
 
+@lru_cache(maxsize=1)
+def _coder(spec: str) -> tuple[TreeEncoder, Callable[[list[int]], str]]:
+    """Encoder and decoder of a vocabulary; a worker process keeps them, with known runs, for its next tasks."""
+    library = Tokenizer.from_str(spec)
+    library.no_truncation()
+    library.no_padding()
+    if library.decoder is not None:
+        return TreeEncoder(library), partial(library.decode, skip_special_tokens=False)
+    # Without a decoder the library joins the tokens by spaces.
+    tokens = [library.id_to_token(i) for i in range(library.get_vocab_size())]
+    return TreeEncoder(library), lambda ids: " ".join(map(tokens.__getitem__, ids))
+
+
 def encode_and_decode(docs: DataFrame, tokenizer: str, keep: bool = True) -> DataFrame:
     """Add ``n_tokens``, ``ids`` and ``decoded``, or with ``keep=False`` the SHA-256 of the last two.
 
@@ -162,15 +175,12 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, keep: bool = True) -> Dat
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def start() -> Callable:
-        library = Tokenizer.from_str(spec.value)
-        library.no_truncation()
-        library.no_padding()
-        encoder = TreeEncoder(library)
+        encoder, decode = _coder(spec.value)
 
         def compute(texts: list[bytes]) -> tuple:
             coded = encoder.encode([t.decode() for t in texts])
             ids = [np.frombuffer(c, "<u4") for c in coded]
-            decoded = library.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+            decoded = [decode(i.tolist()) for i in ids]
             counts = [len(i) for i in ids]
             if keep:
                 return counts, [i.astype(np.int64) for i in ids], decoded
