@@ -25,6 +25,7 @@ from govlens.functions import tier_rank
 from govlens.operators.detections import dedup_findings
 from govlens.operators.labeling import latest_reviews
 from govlens.operators.sharing import link_counts
+from govlens.session import staged
 
 DETECTION_TYPES = ("SIN", "PII_bundle", "CreditCard", "BudgetPattern", "APIKey_Secret",
                    "Privileged_keyword", "Audit_finding", "Security_sensitive")
@@ -124,7 +125,8 @@ def predict_labels(model: LabelModel, features: DataFrame) -> DataFrame:
 def site_label_classifier(sites: DataFrame, detections: DataFrame, links: DataFrame,
                           targets: DataFrame) -> DataFrame:
     """Predicted target label for every cleaned site, beside its review if it has one."""
-    features = site_features(sites, detections, links)
+    # Training, folds and prediction all read this table, so findings are reduced once.
+    features = staged(site_features(sites, detections, links), "site_features")
     model = fit_label_model(training_rows(features, targets))
     predicted = predict_labels(model, features)
     reviews = latest_reviews(targets).select("site_id", "target_label")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from govlens.functions import norm_key, rank_tier, tier_rank
 from govlens.operators.graph import bipartite_components
 from govlens.operators.labeling import classify_documents
+from govlens.session import staged
 
 
 def text_digest(column: str = "text"):
@@ -62,7 +63,7 @@ def site_document_label_gap(docs: DataFrame, sites: DataFrame) -> DataFrame:
 def exact_duplicate_documents(docs: DataFrame) -> DataFrame:
     """Documents whose text another document shares exactly: group id = smallest doc
     id with that text, copies = documents with that text."""
-    texts = comparable_texts(docs)
+    texts = staged(comparable_texts(docs).select("doc_id", "digest"), "digests")
     groups = (texts.groupBy("digest")
               .agg(F.min("doc_id").alias("group_id"), F.count("*").alias("copies"))
               .filter(F.col("copies") > 1))
@@ -75,8 +76,8 @@ def site_content_clusters(docs: DataFrame, sites: DataFrame) -> DataFrame:
     Sites and text digests form a bipartite graph; components are found by label
     propagation, so sites sharing a popular text are never listed pairwise.
     """
-    held = (comparable_texts(docs).join(sites.select("site_id"), "site_id")
-            .select("site_id", "digest").distinct())
+    held = staged(comparable_texts(docs).join(sites.select("site_id"), "site_id")
+                  .select("site_id", "digest").distinct(), "site_digests")
     shared = (held.groupBy("digest").agg(F.count("*").alias("_sites"))
               .filter(F.col("_sites") > 1).select("digest"))
     memberships = held.join(shared, "digest")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from govlens.functions import assigned_label, document_rule, norm_key, rank_tier, scope_of, tier_rank
 from govlens.functions.labels import literal_map
 from govlens.operators.detections import with_clean_count
-from govlens.session import spread
 from govlens.taxonomy import DOCUMENT_RULES, STANDARD_POLICY, TIER_RANK, LabelPolicy
 
 
@@ -74,9 +73,8 @@ def policy_signals(findings: DataFrame, docs: DataFrame,
         hit = lowered.contains(term)
         text_signal = F.when(hit, sig) if text_signal is None else text_signal.when(hit, sig)
     dir_signal = _case(norm_key("directory"), policy.directories, order)
-    doc_rows = (spread(docs)
-                .select("site_id", "directory",
-                        F.lower(F.coalesce(F.col("text"), F.lit(""))).alias("_lowered"))
+    doc_rows = (docs.select("site_id", "directory",
+                            F.lower(F.coalesce(F.col("text"), F.lit(""))).alias("_lowered"))
                 .select("site_id", F.array(text_signal, dir_signal).alias("_sigs")))
     document = (doc_rows.select("site_id", F.explode("_sigs").alias("signal"))
                 .filter(F.col("signal").isNotNull()))

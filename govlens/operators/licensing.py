@@ -70,8 +70,9 @@ def license_cohorts(clean: DataFrame, eligible=ELIGIBLE_SKUS, upgrade=UPGRADE_SK
 def stale_licenses(clean: DataFrame, as_of: dt.datetime = dt.datetime(2026, 1, 1),
                    days: int = 90) -> DataFrame:
     """Eligible accounts that never signed in, or not within ``days`` before ``as_of``."""
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
-    cutoff = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    # As text, because a datetime literal would pass through the machine's time zone.
+    as_of_lit = F.lit(as_of.isoformat(" ")).cast("timestamp_ntz")
+    cutoff = F.lit((as_of - dt.timedelta(days=days)).isoformat(" ")).cast("timestamp_ntz")
     eligible = license_cohorts(clean).filter(F.col("cohort") == "eligible")
     seen = F.col("last_signin_clean")
     days_since = F.floor(F.timestamp_diff("MICROSECOND", seen, as_of_lit) / F.lit(86_400_000_000))

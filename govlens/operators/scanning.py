@@ -1,7 +1,8 @@
 """Content scanning: turn document text into detection rows.
 
-Each detector is a bounded regular expression (valid for Java and RE2 engines: no
-look-around) counted inside the row. Card numbers must also pass the Luhn check.
+Each detector is a regular expression counted inside the row. Parts of any length match,
+because the long ones are what a secret scan must find; possessive quantifiers keep the
+search from going back over them. Card numbers must also pass the Luhn check.
 The scan is a projection plus an explode: the text never crosses a shuffle.
 """
 
@@ -12,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from govlens.session import spread
-
 
 @dataclass(frozen=True)
 class Detector:
@@ -26,16 +25,16 @@ class Detector:
 
 
 # Default detectors: identifiers, cards, secrets, connection strings, budget patterns
-# and privilege terms. Patterns are written for whole tokens and bounded lengths.
+# and privilege terms. Patterns are written for whole tokens.
 DETECTORS = (
     Detector("sin", "SIN", r"\b[0-9]{3}[ -][0-9]{3}[ -][0-9]{3}\b"),
     Detector("card", "CreditCard", r"\b[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}\b", luhn=True),
     Detector("secret", "APIKey_Secret",
-             r"(?i)\b(?:api[_-]?key|secret|token|password|pwd)\s{0,3}[:=]\s{0,3}\"?[A-Za-z0-9!#$%&*+/._-]{6,128}"),
+             r"(?i)\b(?:api[_-]?key|secret|token|password|pwd)\s{0,3}[:=]\s{0,3}\"?[A-Za-z0-9!#$%&*+/._-]{6,}"),
     Detector("connection_string", "APIKey_Secret",
-             r"(?i)\b(?:server|data source|host)=[^;\s]{1,128};\s{0,3}(?:database|initial catalog)=[^;\s]{1,128}"
-             r"|\b[a-z][a-z0-9+.-]{1,20}://[^\s:@/]{1,64}:[^\s@/]{1,64}@[^\s/]{1,128}"),
-    Detector("email", "PII_bundle", r"\b[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}\b"),
+             r"(?i)\b(?:server|data source|host)=[^;\s]++;\s{0,3}(?:database|initial catalog)=[^;\s]+"
+             r"|\b[a-z][a-z0-9+.-]{1,20}://[^\s:@/]++:[^\s@/]++@[^\s/]+"),
+    Detector("email", "PII_bundle", r"\b[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+\b"),
     Detector("budget", "BudgetPattern", r"(?i)\bbudget\b"),
     Detector("privilege", "Privileged_keyword",
              r"(?i)\b(?:in camera|privileged|solicitor-client|legal opinion)\b"),
@@ -74,7 +73,7 @@ def scan_content(docs: DataFrame, detectors=DETECTORS) -> DataFrame:
         per_detector.append(F.struct(
             F.lit(det.name).alias("detector"), F.lit(det.detection_type).alias("detection_type"),
             count.alias("n"), _mask(first).alias("first")))
-    hits = spread(docs).select("doc_id", "site_id", F.col("modified_at").alias("scanned_at"),
+    hits = docs.select("doc_id", "site_id", F.col("modified_at").alias("scanned_at"),
                        F.explode(F.array(*per_detector)).alias("hit"))
     return hits.filter(F.col("hit.n") > 0).select(
         "doc_id", "site_id", "hit.detection_type", "hit.detector",

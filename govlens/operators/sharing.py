@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govlens.functions import norm_key
+from govlens.operators.sites import highest_labels
 from govlens.taxonomy import ANY_DOMAIN, NO_DOMAIN, RESTRICTED
 
 LINK_COLUMNS = ["site_id", "link_type", "created_by", "target_external_domain", "created_at"]
@@ -35,9 +36,10 @@ def broken_invites(links: DataFrame) -> DataFrame:
 
 def link_revocation_list(links: DataFrame, sites: DataFrame) -> DataFrame:
     """Anonymous links to revoke (Internal and above) or review (Unlabeled or unknown
-    site); links to Public sites are left alone. One row per link row."""
+    site); links to Public sites are left alone. One row per link row, also where a site
+    id is listed under several labels: the highest counts."""
     anonymous = links.filter(F.col("link_type") == "anonymous")
-    labels = sites.select("site_id", "new_label").distinct()
+    labels = highest_labels(sites)
     joined = anonymous.join(labels, "site_id", "left")
     action = (F.when(F.col("new_label").isin("Internal", "Confidential", RESTRICTED), "revoke")
               .when(F.col("new_label").isNull() | (F.col("new_label") == "Unlabeled"), "review"))
@@ -97,8 +99,7 @@ def external_domain_exposure(sites: DataFrame, links: DataFrame) -> DataFrame:
                 .filter(F.col("domain").isNotNull() & (F.col("domain") != "")
                         & (F.col("domain") != ANY_DOMAIN))
                 .groupBy("domain", "site_id").agg(F.count("*").alias("links")))
-    sensitive = sites.filter(F.col("new_label").isin("Confidential", RESTRICTED)).select(
-        "site_id", "new_label").distinct()
+    sensitive = highest_labels(sites).filter(F.col("new_label").isin("Confidential", RESTRICTED))
     joined = per_site.join(sensitive, "site_id")
     return joined.groupBy("domain").agg(
         F.sum("links").alias("links"),

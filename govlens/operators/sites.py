@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from govlens.functions import accessible, iso_date_text, legacy_label, norm_key, repair_mojibake
+from govlens.functions import accessible, iso_date_text, legacy_label, norm_key, rank_tier, repair_mojibake, tier_rank
 from govlens.functions.dates import STRICT_DATE_FORMATS
 from govlens.taxonomy import (
     CONFIDENTIAL,
@@ -20,6 +20,8 @@ SITE_PREFIX = "S-"
 CLEAN_SITE_COLUMNS = ["site_id", "site_name", "owner", "item_count", "current_label", "new_label",
                       "has_anonymous_links", "external_guests", "last_modified",
                       "assistant_accessible"]
+# Kept where the export has them.
+OPTIONAL_SITE_COLUMNS = ["sharing_exposure"]
 
 
 def is_site_row(prefix: str = SITE_PREFIX):
@@ -85,7 +87,13 @@ def clean_sites(site_inventory: DataFrame, mapping: dict = LEGACY_LABEL_MAP,
     sites = map_legacy_labels(sites, mapping)
     sites = escalate_unlabeled(sites, keywords, whole_word)
     sites = flag_accessible(sites)
-    return sites.select(*CLEAN_SITE_COLUMNS)
+    optional = [c for c in OPTIONAL_SITE_COLUMNS if c in site_inventory.columns]
+    return sites.select(*CLEAN_SITE_COLUMNS, *optional)
+
+
+def highest_labels(sites: DataFrame, label: str = "new_label") -> DataFrame:
+    """One row per site id: an id that is listed repeatedly has the highest of its labels."""
+    return sites.groupBy("site_id").agg(rank_tier(F.max(tier_rank(label))).alias(label))
 
 
 def repair_site_names(sites: DataFrame, replacements=MOJIBAKE_REPLACEMENTS) -> DataFrame:

@@ -60,10 +60,10 @@ def content_scan_exposure(spark: SparkSession, data_dir: str,
     docs = table(spark, data_dir, "doc_texts")
     sites = cleaned_sites(spark, data_dir)
     per_type = scanning.scan_content(docs).groupBy("site_id", "detection_type").agg(
-        F.count("*").alias("documents"), F.sum("match_count_clean").alias("matches"))
+        F.countDistinct("doc_id").alias("documents"), F.sum("match_count_clean").alias("matches"))
     # The per-site totals feed both the policy and the report. They are written once
     # to the shared checkpoint folder (one row per site and type, far smaller than the
-    # corpus), so the corpus is scanned once rather than once per branch.
+    # corpus), so the detectors run once; the policy reads the corpus again for its terms.
     checkpoint_root(spark)
     per_type = per_type.checkpoint(eager=True)
     findings = per_type.select("site_id", "detection_type",

@@ -15,7 +15,7 @@ from govlens.functions import scope_of
 from govlens.operators import labeling, lineage, sharing
 from govlens.plans.common import cleaned_sites, table
 from govlens.plans.sql_parts import CLEAN_SITES, clean_count, rank, strip, tier, with_ctes
-from govlens.session import job_output_dir
+from govlens.session import lasting_output_dir
 from govlens.sources import read_written, write_table
 from govlens.taxonomy import STANDARD_POLICY, STRICT_POLICY, TIER_RANK, LabelPolicy
 
@@ -80,8 +80,10 @@ def upsert_site_labels(spark: SparkSession, table_path: str, sites: DataFrame,
         current = labeling.initial_site_labels(base)
         version = 1
     else:
-        kept = stored.filter(F.col("version") == latest).select(
-            "site_id", "effective_label", "descriptor", "reviewed_at")
+        # Only reviews are kept: a site without one follows its own label. A site id that is
+        # listed repeatedly has one review, stored with each of its rows.
+        kept = stored.filter((F.col("version") == latest) & F.col("reviewed_at").isNotNull()).select(
+            "site_id", "effective_label", "descriptor", "reviewed_at").distinct()
         current = base.join(kept, "site_id", "left").withColumn(
             "effective_label", F.coalesce("effective_label", "new_label"))
         version = latest + 1
@@ -94,7 +96,7 @@ def upsert_site_labels(spark: SparkSession, table_path: str, sites: DataFrame,
 def reviewed_label_upsert(spark: SparkSession, data_dir: str,
                           table_path: str | None = None) -> DataFrame:
     """Merge the reviewed target labels into the site label table and return it."""
-    path = table_path or f"{job_output_dir(spark, 'reviewed_label_upsert')}/site_labels"
+    path = table_path or f"{lasting_output_dir(spark, 'reviewed_label_upsert', data_dir)}/site_labels"
     return upsert_site_labels(spark, path, cleaned_sites(spark, data_dir),
                               table(spark, data_dir, "label_targets"))
 

@@ -11,6 +11,7 @@ from govlens.plans.sql_parts import (
     ALIASES,
     CLEAN_LICENSES,
     CLEAN_SITES,
+    HIGHEST_LABELS,
     FINDINGS,
     canonical,
     strip,
@@ -75,11 +76,11 @@ def grants_to_inactive_accounts(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- reference SQL
 
-LINK_REVOCATION_LIST_SQL = with_ctes(CLEAN_SITES) + """
+LINK_REVOCATION_LIST_SQL = with_ctes(CLEAN_SITES, HIGHEST_LABELS) + """
 SELECT l.site_id, l.created_by, l.target_external_domain, s.new_label,
        CASE WHEN s.new_label IN ('Internal', 'Confidential', 'Restricted') THEN 'revoke'
             ELSE 'review' END AS action
-FROM sharing_links l LEFT JOIN (SELECT DISTINCT site_id, new_label FROM clean_sites) s
+FROM sharing_links l LEFT JOIN highest_labels s
   ON s.site_id = l.site_id
 WHERE l.link_type = 'anonymous' AND (s.new_label IS NULL OR s.new_label <> 'Public')"""
 
@@ -109,11 +110,11 @@ SELECT s.site_id, s.new_label, coalesce(c.anonymous_links, 0) AS anonymous_links
        coalesce(c.external_domains, 0) AS external_domains, s.external_guests, s.has_anonymous_links
 FROM clean_sites s LEFT JOIN link_counts c ON c.site_id = s.site_id"""
 
-EXTERNAL_DOMAIN_EXPOSURE_SQL = with_ctes(CLEAN_SITES) + f"""
+EXTERNAL_DOMAIN_EXPOSURE_SQL = with_ctes(CLEAN_SITES, HIGHEST_LABELS) + f"""
 SELECT domain, count(*) AS links, count(DISTINCT site_id) AS sites,
        count(DISTINCT CASE WHEN new_label = 'Restricted' THEN site_id END) AS restricted_sites
 FROM (SELECT l.site_id, s.new_label, lower({strip('l.target_external_domain')}) AS domain
-      FROM sharing_links l JOIN (SELECT DISTINCT site_id, new_label FROM clean_sites) s
+      FROM sharing_links l JOIN highest_labels s
         ON s.site_id = l.site_id
       WHERE s.new_label IN ('Confidential', 'Restricted'))
 WHERE domain IS NOT NULL AND domain <> '' AND domain <> '(any)'

@@ -106,3 +106,8 @@ def canonical(x: str) -> str:
 
 def with_ctes(*parts: str) -> str:
     return "WITH " + ",\n".join(parts) + "\n"
+
+# One row per site id: an id listed repeatedly has the highest of its labels.
+HIGHEST_LABELS = f"""highest_labels AS (
+  SELECT site_id, arg_max(new_label, {rank('new_label')}) AS new_label FROM clean_sites GROUP BY site_id
+)"""

@@ -44,6 +44,7 @@ ACCESS_GRANTS = _schema(("user_upn", S), ("site_id", S), ("permission", S), ("gr
 OUTPUT_LINEAGE = _schema(("output_id", S), ("source_id", S), ("created_at", TS))
 DEPT_ALIASES = _schema(("alias", S), ("department", S))
 PROTECTION_CONTROLS = _schema(("label", S), ("control", S))
+DELIVERED_FILES = _schema(("path", S), ("received_at", TS), ("content", S))
 
 # Table name -> schema, for readers that load a whole data folder.
 TABLES = {
@@ -58,4 +59,5 @@ TABLES = {
     "output_lineage": OUTPUT_LINEAGE,
     "dept_aliases": DEPT_ALIASES,
     "protection_controls": PROTECTION_CONTROLS,
+    "delivered_files": DELIVERED_FILES,
 }

@@ -9,6 +9,7 @@ because a machine-local folder would not survive losing an executor.
 from __future__ import annotations
 
 import atexit
+import hashlib
 import tempfile
 import time
 import uuid
@@ -62,17 +63,16 @@ def job_output_dir(spark: SparkSession, job: str, output_dir: str | None = None)
     return f"{base.rstrip('/')}/govlens/{job}/{run}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy row work over all cores when the input has too few partitions.
+def lasting_output_dir(spark: SparkSession, job: str, data_dir: str, output_dir: str | None = None) -> str:
+    """The folder where ``job`` keeps its progress and table for one data folder.
 
-    A few large files (or one row group) scan as a handful of partitions; regex and
-    hashing over long texts would then run in a few tasks. Large inputs already scan
-    as many partitions, and are left as they are, so no shuffle is added at scale.
+    Repeated calls get the same folder, so they go on where the last one stopped;
+    different data folders never share one. An explicit ``output_dir`` wins.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if output_dir:
+        return output_dir.rstrip("/")
+    base = spark.conf.get(OUTPUT_DIR_CONF, None) or checkpoint_root(spark)
+    return f"{base.rstrip('/')}/govlens/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

@@ -44,16 +44,17 @@ def conform(df: DataFrame, schema: StructType, source: str = "input") -> DataFra
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str | None = None,
-               null_tokens=PANDAS_NULL_TOKENS) -> DataFrame:
+               null_tokens=PANDAS_NULL_TOKENS, multi_line: bool = False) -> DataFrame:
     """Read one export (Parquet by default, or CSV) and conform it to ``schema``.
 
     CSV is read as text with a header and RFC-4180 quoting; ``null_tokens`` become null
     before types are cast, so dirty numbers and dates stay text until cleaned.
+    ``multi_line`` allows line breaks inside quotes, but each file is then one task.
     """
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     if fmt == "csv":
         raw = (spark.read.option("header", True).option("escape", '"')
-               .option("inferSchema", False).option("encoding", "UTF-8").csv(path))
+               .option("multiLine", multi_line).option("inferSchema", False).option("encoding", "UTF-8").csv(path))
         raw = trim_headers(raw)
         tokens = list(null_tokens)
         raw = raw.select([F.when(F.col(c).isin(tokens), None).otherwise(F.col(c)).alias(c)

@@ -32,6 +32,7 @@ from pyspark.sql.utils import AnalysisException
 from govlens import schemas
 from govlens.functions import accessible, clean_match_count
 from govlens.functions.dates import utc_date
+from govlens.operators.sites import highest_labels
 
 BATCHES = "batches"
 
@@ -213,7 +214,7 @@ def anonymous_link_counts(spark: SparkSession, source: str, sites: DataFrame, ta
                           checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily counts of new anonymous links on sites that are not Public (unknown sites
     included, with a null label)."""
-    labels = sites.select("site_id", "new_label").distinct()
+    labels = highest_labels(sites)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         anonymous = batch.filter(F.col("link_type") == "anonymous").join(labels, "site_id", "left")

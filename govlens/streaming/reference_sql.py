@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from govlens.plans.sql_parts import CLEAN_SITES, clean_count, with_ctes
+from govlens.plans.sql_parts import CLEAN_SITES, HIGHEST_LABELS, clean_count, with_ctes
 
 DETECTION_STREAM_INGEST_SQL = f"""
 SELECT site_id, detection_type, match_count, sample_context,
@@ -23,10 +23,10 @@ FROM pii_detections d JOIN (SELECT DISTINCT site_id, new_label FROM sites_flagge
 WHERE {clean_count('d.match_count')} > 0
 GROUP BY d.site_id, d.detection_type, d.match_count"""
 
-ANONYMOUS_LINK_STREAM_SQL = with_ctes(CLEAN_SITES) + """
+ANONYMOUS_LINK_STREAM_SQL = with_ctes(CLEAN_SITES, HIGHEST_LABELS) + """
 SELECT CAST(timezone('UTC', l.created_at) AS DATE) AS day, s.new_label, count(*) AS links,
        count(DISTINCT l.site_id) AS sites
-FROM sharing_links l LEFT JOIN (SELECT DISTINCT site_id, new_label FROM clean_sites) s
+FROM sharing_links l LEFT JOIN highest_labels s
   ON s.site_id = l.site_id
 WHERE l.link_type = 'anonymous' AND (s.new_label IS NULL OR s.new_label <> 'Public')
 GROUP BY ALL"""
