@@ -46,23 +46,13 @@ def _case(key: F.Column, mapping: dict, order: tuple[str, ...]) -> F.Column | No
     return out
 
 
-def policy_signals(findings: DataFrame, docs: DataFrame,
-                   policy: LabelPolicy = STANDARD_POLICY) -> DataFrame:
-    """Strongest policy signal per site id: ``(site_id, signal)`` where signal is the
-    max of struct(rank, -descriptor priority, descriptor).
-
-    ``findings`` has (site_id, detection_type, match_count_clean). Finding signals need a
-    positive clean count; a finding's existence does not depend on de-duplication, so
-    raw rows are reduced directly with a partial aggregation.
-    Document signals come from lower-cased text terms and the normalised directory.
-    """
+def _finding_signal(policy: LabelPolicy) -> F.Column:
+    return _case(F.col("detection_type"), policy.finding_types, policy.descriptor_order)
+
+
+def _document_signal(policy: LabelPolicy) -> F.Column:
+    """The stronger signal of a document's terms (in ``_lowered``) and its directory."""
     order = policy.descriptor_order
-    finding = (findings.filter((F.col("match_count_clean") > 0)
-                              & F.col("detection_type").isin(*policy.finding_types))
-               .select("site_id", _case(F.col("detection_type"), policy.finding_types, order)
-                       .alias("signal")))
-    # Lower-cased once per document in its own projection, so each term test reuses it.
-    lowered = F.col("_lowered")
     text_signal = None
     # Terms are tested strongest first, so the first hit is the document's best text signal.
     ranked_terms = sorted(policy.text_terms.items(),
@@ -70,16 +60,28 @@ def policy_signals(findings: DataFrame, docs: DataFrame,
                                           if kv[1][1] in order else len(order)))
     for term, (tier, descriptor) in ranked_terms:
         sig = _signal(tier, descriptor, order)
-        hit = lowered.contains(term)
+        hit = F.col("_lowered").contains(term)
         text_signal = F.when(hit, sig) if text_signal is None else text_signal.when(hit, sig)
-    dir_signal = _case(norm_key("directory"), policy.directories, order)
-    doc_rows = (docs.select("site_id", "directory",
-                            F.lower(F.coalesce(F.col("text"), F.lit(""))).alias("_lowered"))
-                .select("site_id", F.array(text_signal, dir_signal).alias("_sigs")))
-    document = (doc_rows.select("site_id", F.explode("_sigs").alias("signal"))
-                .filter(F.col("signal").isNotNull()))
+    return F.greatest(text_signal, _case(norm_key("directory"), policy.directories, order))
+
+
+def policy_signals(findings: DataFrame, docs: DataFrame, *policies: LabelPolicy) -> DataFrame:
+    """Strongest signal per site id under each policy, from one pass over both inputs.
+
+    Columns: ``site_id`` and for each policy its name, holding the max of struct(rank,
+    -descriptor priority, descriptor) or null. ``findings`` has (site_id, detection_type,
+    match_count_clean). Finding signals need a positive clean count; a finding's existence
+    does not depend on de-duplication, so raw rows are reduced directly with a partial
+    aggregation. Document signals come from lower-cased text terms and the directory.
+    """
+    types = sorted({t for policy in policies for t in policy.finding_types})
+    finding = (findings.filter((F.col("match_count_clean") > 0) & F.col("detection_type").isin(*types))
+               .select("site_id", *[_finding_signal(p).alias(p.name) for p in policies]))
+    # Lower-cased once per document in its own projection, so each term test reuses it.
+    document = (docs.select("site_id", "directory", F.lower(F.coalesce(F.col("text"), F.lit(""))).alias("_lowered"))
+                .select("site_id", *[_document_signal(p).alias(p.name) for p in policies]))
     return (finding.unionByName(document)
-            .groupBy("site_id").agg(F.max("signal").alias("signal")))
+            .groupBy("site_id").agg(*[F.max(p.name).alias(p.name) for p in policies]))
 
 
 def counted_findings(detections: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def apply_label_policy(sites: DataFrame, findings: DataFrame, docs: DataFrame,
     no signal reaches it. ``raised`` marks sites whose label went up. Signals are
     reduced to one row per site before they meet the sites.
     """
-    signals = policy_signals(findings, docs, policy)
+    signals = policy_signals(findings, docs, policy).withColumnRenamed(policy.name, "signal")
     joined = sites.select("site_id", "new_label").join(signals, "site_id", "left")
     base_rank = tier_rank("new_label")
     policy_rank, descriptor = _raised("signal", base_rank)
@@ -118,13 +120,11 @@ def apply_label_policy(sites: DataFrame, findings: DataFrame, docs: DataFrame,
 def compare_policies(sites: DataFrame, findings: DataFrame, docs: DataFrame,
                      first: LabelPolicy, second: LabelPolicy) -> DataFrame:
     """Each site's label under two policies side by side, and whether they differ."""
-    a = policy_signals(findings, docs, first).withColumnRenamed("signal", "_a")
-    b = policy_signals(findings, docs, second).withColumnRenamed("signal", "_b")
-    joined = (sites.select("site_id", "new_label").join(a, "site_id", "left")
-              .join(b, "site_id", "left"))
+    joined = sites.select("site_id", "new_label").join(
+        policy_signals(findings, docs, first, second), "site_id", "left")
     base_rank = tier_rank("new_label")
-    rank_a, _ = _raised("_a", base_rank)
-    rank_b, _ = _raised("_b", base_rank)
+    rank_a, _ = _raised(first.name, base_rank)
+    rank_b, _ = _raised(second.name, base_rank)
     return joined.select("site_id", "new_label", rank_tier(rank_a).alias(f"{first.name}_label"),
                          rank_tier(rank_b).alias(f"{second.name}_label"),
                          (rank_a != rank_b).alias("differs"))
