@@ -67,10 +67,3 @@ def utc_date(ts: Column | str) -> Column:
 def utc_month(ts: Column | str) -> Column:
     """First day of the UTC calendar month of an instant."""
     return F.trunc(utc_date(ts), "month")
-
-
-def utc_hour_start(ts: Column | str) -> Column:
-    """Start of the whole UTC hour holding an instant."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    hour = F.lit(3_600_000_000)
-    return F.timestamp_micros(F.floor(F.unix_micros(t) / hour) * hour)

@@ -26,12 +26,6 @@ def norm_key(c: Column | str) -> Column:
     return F.lower(strip(c))
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """Null for null or text that is empty after stripping, else the stripped text."""
-    s = strip(c)
-    return F.when(s != "", s)
-
-
 def repair_mojibake(c: Column | str, replacements=MOJIBAKE_REPLACEMENTS) -> Column:
     """Replace mis-decoded sequences, longest first, as literal text."""
     ordered = sorted(replacements, key=lambda pair: -len(pair[0]))

@@ -9,16 +9,19 @@ because a machine-local folder would not survive losing an executor.
 from __future__ import annotations
 
 import atexit
+import contextlib
 import hashlib
 import tempfile
 import time
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.govlens.outputDir"
 
-_staged_paths: set[str] = set()
+#: Staged tables of this process: path -> (file system, folder).
+_staged: dict[str, tuple] = {}
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -86,9 +89,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     run = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     path = f"{checkpoint_root(spark).rstrip('/')}/govlens-staged/{name}/{run}"
-    if not _staged_paths:
-        atexit.register(_remove_staged, spark, _staged_paths)
-    _staged_paths.add(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    _staged[path] = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
     df.write.parquet(path)
     table = spark.read.parquet(path)
     table.staged_path = path
@@ -97,13 +99,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 def unstage(table: DataFrame) -> None:
     """Remove the files of a table that ``staged`` wrote, once nothing reads it any more."""
-    path = table.staged_path
-    _remove_staged(table.sparkSession, {path})
-    _staged_paths.discard(path)
+    files, folder = _staged.pop(table.staged_path)
+    files.delete(folder, True)
 
 
-def _remove_staged(spark: SparkSession, paths: set[str]) -> None:
-    jvm = spark.sparkContext._jvm
-    for path in sorted(paths):
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+@atexit.register
+def _remove_staged() -> None:
+    with contextlib.suppress(Py4JError):  # the session's Java process may have ended first
+        for files, folder in _staged.values():
+            files.delete(folder, True)

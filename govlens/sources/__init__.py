@@ -3,22 +3,18 @@
 from govlens.sources.documents import read_documents
 from govlens.sources.sinks import read_written, write_table, write_tables
 from govlens.sources.tables import (
-    AuditPack,
     MissingColumnsError,
     conform,
     load,
-    load_audit_pack,
     read_table,
     table_path,
     trim_headers,
 )
 
 __all__ = [
-    "AuditPack",
     "MissingColumnsError",
     "conform",
     "load",
-    "load_audit_pack",
     "read_documents",
     "read_table",
     "read_written",

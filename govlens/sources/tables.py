@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,22 +69,3 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of ``<name>.parquet`` exports."""
     return read_table(spark, table_path(data_dir, name), schemas.TABLES[name])
-
-
-@dataclass
-class AuditPack:
-    """The four audit exports of one data pack."""
-
-    sites: DataFrame
-    detections: DataFrame
-    licenses: DataFrame
-    links: DataFrame
-
-
-def load_audit_pack(spark: SparkSession, data_dir: str) -> AuditPack:
-    return AuditPack(
-        sites=load(spark, data_dir, "site_inventory"),
-        detections=load(spark, data_dir, "pii_detections"),
-        licenses=load(spark, data_dir, "license_assignments"),
-        links=load(spark, data_dir, "sharing_links"),
-    )

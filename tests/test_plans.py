@@ -59,3 +59,8 @@ def test_classifier_plan_has_no_python(spark, sf_small):
     plan = _plan(learning.site_label_classifier(spark, sf_small))
     for node in FORBIDDEN:
         assert node not in plan
+
+
+def test_policy_comparison_reads_the_documents_once(spark, sf_small):
+    plan = _plan(policy.policy_label_comparison(spark, sf_small))
+    assert sum("Location" in line and "doc_texts" in line for line in plan.splitlines()) == 1
