@@ -65,21 +65,26 @@ def _document_signal(policy: LabelPolicy) -> F.Column:
     return F.greatest(text_signal, _case(norm_key("directory"), policy.directories, order))
 
 
-def policy_signals(findings: DataFrame, docs: DataFrame, *policies: LabelPolicy) -> DataFrame:
+def document_signals(docs: DataFrame, *policies: LabelPolicy) -> DataFrame:
+    """Add each document's strongest signal under each policy, in a column named for the policy."""
+    # Lower-cased once per document in its own projection, so each term test reuses it.
+    lowered = docs.withColumn("_lowered", F.lower(F.coalesce(F.col("text"), F.lit(""))))
+    return lowered.withColumns({p.name: _document_signal(p) for p in policies}).drop("_lowered")
+
+
+def policy_signals(findings: DataFrame, documents: DataFrame, *policies: LabelPolicy) -> DataFrame:
     """Strongest signal per site id under each policy, from one pass over both inputs.
 
     Columns: ``site_id`` and for each policy its name, holding the max of struct(rank,
     -descriptor priority, descriptor) or null. ``findings`` has (site_id, detection_type,
     match_count_clean). Finding signals need a positive clean count; a finding's existence
     does not depend on de-duplication, so raw rows are reduced directly with a partial
-    aggregation. Document signals come from lower-cased text terms and the directory.
+    aggregation. ``documents`` comes from ``document_signals``.
     """
     types = sorted({t for policy in policies for t in policy.finding_types})
     finding = (findings.filter((F.col("match_count_clean") > 0) & F.col("detection_type").isin(*types))
                .select("site_id", *[_finding_signal(p).alias(p.name) for p in policies]))
-    # Lower-cased once per document in its own projection, so each term test reuses it.
-    document = (docs.select("site_id", "directory", F.lower(F.coalesce(F.col("text"), F.lit(""))).alias("_lowered"))
-                .select("site_id", *[_document_signal(p).alias(p.name) for p in policies]))
+    document = documents.select("site_id", *[p.name for p in policies])
     return (finding.unionByName(document)
             .groupBy("site_id").agg(*[F.max(p.name).alias(p.name) for p in policies]))
 
@@ -98,14 +103,19 @@ def _raised(signal: str, base_rank):
 
 def apply_label_policy(sites: DataFrame, findings: DataFrame, docs: DataFrame,
                        policy: LabelPolicy = STANDARD_POLICY) -> DataFrame:
-    """Raise each cleaned site's label to its strongest policy signal; never lower it.
+    """Raise each cleaned site's label to its strongest policy signal; see ``raise_labels``."""
+    return raise_labels(sites, findings, document_signals(docs, policy), policy)
+
+
+def raise_labels(sites: DataFrame, findings: DataFrame, documents: DataFrame, policy: LabelPolicy) -> DataFrame:
+    """Raise labels from findings and from documents that already carry their signals; never lower one.
 
     ``findings`` comes from ``counted_findings`` (scan exports) or from a content
     scan. ``descriptor`` is that of the best signal at the resulting tier, null when
     no signal reaches it. ``raised`` marks sites whose label went up. Signals are
     reduced to one row per site before they meet the sites.
     """
-    signals = policy_signals(findings, docs, policy).withColumnRenamed(policy.name, "signal")
+    signals = policy_signals(findings, documents, policy).withColumnRenamed(policy.name, "signal")
     joined = sites.select("site_id", "new_label").join(signals, "site_id", "left")
     base_rank = tier_rank("new_label")
     policy_rank, descriptor = _raised("signal", base_rank)
@@ -121,7 +131,7 @@ def compare_policies(sites: DataFrame, findings: DataFrame, docs: DataFrame,
                      first: LabelPolicy, second: LabelPolicy) -> DataFrame:
     """Each site's label under two policies side by side, and whether they differ."""
     joined = sites.select("site_id", "new_label").join(
-        policy_signals(findings, docs, first, second), "site_id", "left")
+        policy_signals(findings, document_signals(docs, first, second), first, second), "site_id", "left")
     base_rank = tier_rank("new_label")
     rank_a, _ = _raised(first.name, base_rank)
     rank_b, _ = _raised(second.name, base_rank)

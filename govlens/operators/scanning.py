@@ -59,13 +59,8 @@ def _mask(value):
                     F.regexp_replace(F.substring(value, 5, 1 << 20), "[A-Za-z0-9]", "*"))
 
 
-def scan_content(docs: DataFrame, detectors=DETECTORS) -> DataFrame:
-    """One detection row per document and detector with at least one match.
-
-    Columns: doc_id, site_id, detection_type, detector, match_count (text, as in scan
-    exports), match_count_clean, sample_context (masked first match), scanned_at
-    (the document's modification time).
-    """
+def with_hits(docs: DataFrame, detectors=DETECTORS) -> DataFrame:
+    """Add ``hits``: for each detector its name, detection type, matches and masked first match."""
     text = F.coalesce(F.col("text"), F.lit(""))
     per_detector = []
     for det in detectors:
@@ -73,9 +68,23 @@ def scan_content(docs: DataFrame, detectors=DETECTORS) -> DataFrame:
         per_detector.append(F.struct(
             F.lit(det.name).alias("detector"), F.lit(det.detection_type).alias("detection_type"),
             count.alias("n"), _mask(first).alias("first")))
-    hits = docs.select("doc_id", "site_id", F.col("modified_at").alias("scanned_at"),
-                       F.explode(F.array(*per_detector)).alias("hit"))
-    return hits.filter(F.col("hit.n") > 0).select(
+    return docs.withColumn("hits", F.array(*per_detector))
+
+
+def scan_content(docs: DataFrame, detectors=DETECTORS) -> DataFrame:
+    """One detection row per document and detector with at least one match.
+
+    Columns: doc_id, site_id, detection_type, detector, match_count (text, as in scan
+    exports), match_count_clean, sample_context (masked first match), scanned_at
+    (the document's modification time).
+    """
+    return detection_rows(with_hits(docs, detectors))
+
+
+def detection_rows(scanned: DataFrame) -> DataFrame:
+    """The detection rows of documents that already carry their ``hits``."""
+    found = scanned.select("doc_id", "site_id", F.col("modified_at").alias("scanned_at"), F.explode("hits").alias("hit"))
+    return found.filter(F.col("hit.n") > 0).select(
         "doc_id", "site_id", "hit.detection_type", "hit.detector",
         F.col("hit.n").cast("string").alias("match_count"),
         F.col("hit.n").alias("match_count_clean"),

@@ -9,7 +9,7 @@ from govlens.functions import accessible
 from govlens.operators import documents, labeling, scanning, similarity
 from govlens.plans.common import cleaned_sites, table, write_report
 from govlens.plans.sql_parts import CLEAN_SITES, rank, strip, tier, with_ctes
-from govlens.session import checkpoint_root
+from govlens.session import staged, unstage
 from govlens.taxonomy import DOCUMENT_RULES, STANDARD_POLICY
 
 
@@ -57,23 +57,24 @@ def content_scan_exposure(spark: SparkSession, data_dir: str,
     lists, per site and detection type, what the assistant can reach today and what
     it could still reach once the raised labels are applied.
     """
-    docs = table(spark, data_dir, "doc_texts")
     sites = cleaned_sites(spark, data_dir)
-    per_type = scanning.scan_content(docs).groupBy("site_id", "detection_type").agg(
+    # The corpus is read once: what detectors and policy terms find in each document is
+    # written to the shared checkpoint folder without the text, and all steps below read that.
+    signals = labeling.document_signals(table(spark, data_dir, "doc_texts"), STANDARD_POLICY)
+    scanned = staged(scanning.with_hits(signals).select(
+        "doc_id", "site_id", "modified_at", "hits", STANDARD_POLICY.name), "scanned_documents")
+    per_type = scanning.detection_rows(scanned).groupBy("site_id", "detection_type").agg(
         F.countDistinct("doc_id").alias("documents"), F.sum("match_count_clean").alias("matches"))
-    # The per-site totals feed both the policy and the report. They are written once
-    # to the shared checkpoint folder (one row per site and type, far smaller than the
-    # corpus), so the detectors run once; the policy reads the corpus again for its terms.
-    checkpoint_root(spark)
-    per_type = per_type.checkpoint(eager=True)
     findings = per_type.select("site_id", "detection_type",
                                F.col("matches").alias("match_count_clean"))
-    raised = labeling.apply_label_policy(sites, findings, docs, STANDARD_POLICY)
+    raised = labeling.raise_labels(sites, findings, scanned, STANDARD_POLICY)
     report = per_type.join(raised, "site_id").select(
         "site_id", "new_label", "policy_label", "detection_type", "documents", "matches",
         accessible("new_label").alias("exposed_now"),
         accessible("policy_label").alias("exposed_after_policy"))
-    return write_report(spark, report, "content_scan_exposure", output_dir)
+    written = write_report(spark, report, "content_scan_exposure", output_dir)
+    unstage(scanned)
+    return written
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -6,9 +6,9 @@ folder with overwrite, so a batch that Spark replays after a failure replaces it
 earlier attempt instead of adding to it; the checkpoint makes sure no batch is
 skipped or run twice on restart. The result table is the merge (a small aggregation)
 of all batch partials, so it does not depend on how input was split into batches.
-Because batches hold no streaming state, late rows of any age are counted and no
-watermark is needed; the partials are already reduced by key, so merging them reads
-far less than the raw input.
+Late rows of any age are counted, so no watermark is needed; the partials are already
+reduced by key, so merging them reads far less than the raw input. Only the alerts keep
+streaming state: one row for each finding key.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def read_batches(spark: SparkSession, table_path: str, schema: StructType) -> Da
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                         checkpoint: str, name: str | None = None) -> None:
     """Process everything available now, then stop; resumes from ``checkpoint``."""
-    writer = (stream.writeStream.foreachBatch(handler)
+    writer = (stream.writeStream.foreachBatch(handler).outputMode("update")
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
@@ -158,32 +158,27 @@ def exposure_alerts(spark: SparkSession, source: str, sites: DataFrame, table_pa
                     checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Alert once per newly seen exposed finding as detection rows stream in.
 
-    ``sites`` are the cleaned sites (a static table). A batch keeps records on
-    reachable sites with a positive clean count, reduces them per finding key, and
-    marks as new the keys that no earlier batch alerted; those rows are the alerts.
-    Later records of a known key only move its first-seen time earlier if they are
-    older. Replaying a batch sees the same earlier batches, so it marks the same keys.
+    ``sites`` are the cleaned sites (a static table). Records on reachable sites with a
+    positive clean count are reduced per finding key in streaming state, which remembers
+    the batch time at which a key first alerted. A batch gets only the keys it touched:
+    those that first alerted at its own time are the new alerts, for the others only the
+    first-seen time may have moved. No batch reads what earlier ones wrote, and a replayed
+    batch has the same time and the same state, so it marks the same keys. State grows with
+    the number of alerting keys; for very many, use Spark's RocksDB state store.
     """
     reachable = sites.filter(accessible("new_label")).select("site_id", "new_label").distinct()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.withColumn("match_count_clean", clean_match_count("match_count"))
-        alerting = (counted.filter(F.col("match_count_clean") > 0)
-                    .join(reachable, "site_id")
-                    .groupBy(*ALERT_KEYS)
-                    .agg(F.min("match_count_clean").alias("match_count_clean"),
-                         F.min("new_label").alias("new_label"),
-                         F.min("scanned_at").alias("first_scanned_at")))
-        earlier = read_batches(spark, table_path, _alert_schema())
-        seen = (earlier.filter(F.col("batch_id") < batch_id).filter(F.col("is_new"))
-                .select(*ALERT_KEYS).distinct())
-        fresh = alerting.join(seen.withColumn("_seen", F.lit(True)),
-                              [alerting[k].eqNullSafe(seen[k]) for k in ALERT_KEYS], "left")
-        marked = fresh.select(*[alerting[k] for k in ALERT_KEYS], "match_count_clean", "new_label",
-                              "first_scanned_at", F.col("_seen").isNull().alias("is_new"))
-        write_batch(marked, table_path, batch_id)
-
-    run_until_caught_up(detection_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+    alerting = (detection_stream(spark, source, max_files_per_trigger)
+                .withColumn("match_count_clean", clean_match_count("match_count"))
+                .filter(F.col("match_count_clean") > 0)
+                .join(reachable, "site_id")
+                .withColumn("_batch_time", F.current_timestamp())
+                .groupBy(*ALERT_KEYS)
+                .agg(F.min("match_count_clean").alias("match_count_clean"),
+                     F.min("new_label").alias("new_label"),
+                     F.min("scanned_at").alias("first_scanned_at"),
+                     (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")))
+
+    run_until_caught_up(alerting, lambda batch, batch_id: write_batch(batch, table_path, batch_id), checkpoint)
     return alerts_table(spark, table_path)
 
 
