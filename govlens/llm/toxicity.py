@@ -23,7 +23,7 @@ from govlens.llm.texts import (WordHashes, bounded_sample, folded, held_out, kee
                                with_text_columns)
 
 HASH_BITS = 24
-TRAINING_ROWS = 5_000
+TRAINING_ROWS = 10_000
 MIN_TEXTS = 4  # rarer features say little about other texts
 _PAIR, _SKIP, _SECOND = (np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -50,7 +50,7 @@ def features_of(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.
 
 
 def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, *, alpha: float = 2.0, beta: float = 1.0,
-             l1: float = 16.0, l2: float = 1.0, positive: float = 3.0,
+             l1: float = 24.0, l2: float = 1.0, positive: float = 3.0,
              epochs: int = 6, seed: int = 7) -> ToxicityModel:
     """Train on one array of distinct feature numbers for each labelled text.
 
@@ -83,7 +83,7 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, *, alpha: float = 2.0,
             n[i] += g * g
     w = weights(np.arange(len(names) + 1))
     kept = np.flatnonzero(w[:-1])
-    return ToxicityModel(names[kept], w[kept].astype(np.float32), float(w[-1]))
+    return ToxicityModel(names[kept].astype(np.int64), w[kept].astype(np.float32), float(w[-1]))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
@@ -109,7 +109,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
 
     fields = T.StructType([T.StructField("features", T.ArrayType(T.IntegerType()))])
     table = with_text_columns(texts, start, fields).select("label", "features").toArrow()
-    lists = [np.asarray(x.values, np.int64) for x in table["features"]]
+    lists = [np.asarray(x.values, np.int32) for x in table["features"]]
     order = sorted(range(len(lists)), key=lambda i: (len(lists[i]), lists[i][:8].tolist()))
     truth = table["label"].to_numpy().astype(float)
     return fit_ftrl([lists[i] for i in order], truth[order])
