@@ -60,11 +60,15 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, *, alpha: float = 2.0,
     if rate in (0.0, 1.0):
         bias = float(np.log((rate + 1e-6) / (1 - rate + 1e-6)))
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), bias)
-    names, places, seen = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
-    common = seen >= MIN_TEXTS
-    ends = np.cumsum([len(r) for r in rows])[:-1]
-    names, number = names[common], np.cumsum(common) - 1
-    places = [np.append(number[p[common[p]]], len(names)) for p in np.split(places, ends)]
+    # In sorted order, a feature of MIN_TEXTS texts equals the one MIN_TEXTS - 1 places before.
+    every, further = np.sort(np.concatenate(rows)), MIN_TEXTS - 1
+    names = np.unique(every[further:][every[further:] == every[:-further]])
+    del every
+    padded = np.append(names, -1)
+    places = []
+    for features in rows:
+        at = np.searchsorted(names, features)
+        places.append(np.append(at[padded[at] == features], len(names)))
     z, n = np.zeros(len(names) + 1), np.zeros(len(names) + 1)  # the last is the bias
 
     def weights(i: np.ndarray) -> np.ndarray:
