@@ -78,27 +78,23 @@ def reachability(edges: DataFrame, src: str = "output_id", dst: str = "source_id
     """All nodes reachable from each source node, with the fewest edges to each.
 
     ``edges`` has (src, dst); a null dst becomes the single ``NULL_NODE``. Paths go
-    through any node that is itself a source. Breadth-first: each round extends only
-    the newest frontier and drops pairs already reached, so cycles end and the loop
-    stops once no new pair appears, however deep the lineage goes.
+    through any node that is itself a source. Each round doubles the length of the paths
+    known: a pair up to twice as far apart has a node on its shortest path that lies
+    exactly ``hops`` edges from the source, so only those pairs are extended. Pairs
+    already reached are dropped, so cycles end, and the rounds grow with the logarithm of
+    the deepest lineage.
     Returns (src, node, depth).
     """
-    step = (edges.select(F.col(src).alias("_from"),
-                         F.coalesce(F.col(dst), F.lit(NULL_NODE)).alias("_to"))
-            .filter(F.col("_from").isNotNull()).distinct())
-    step = _persist_step(step)
-    frontier = _persist_step(step.select(F.col("_from").alias(src), F.col("_to").alias("node"),
-                                         F.lit(1).alias("depth")))
-    # Every frontier is checkpointed once; what has been reached is the union of the
-    # frontiers so far, so no iteration rewrites the pairs found before it.
-    reached = frontier
+    reached = _persist_step(
+        edges.select(F.col(src), F.coalesce(F.col(dst), F.lit(NULL_NODE)).alias("node"), F.lit(1).alias("depth"))
+        .filter(F.col(src).isNotNull()).distinct())
+    hops = 1
     while True:
-        extended = (frontier.join(step, frontier["node"] == step["_from"])
-                    .select(src, F.col("_to").alias("node"), (F.col("depth") + 1).alias("depth"))
-                    .groupBy(src, "node").agg(F.min("depth").alias("depth")))
+        far = reached.filter(F.col("depth") == hops).select(src, F.col("node").alias("_middle"))
+        onward = reached.select(F.col(src).alias("_middle"), "node", (F.col("depth") + hops).alias("depth"))
+        extended = far.join(onward, "_middle").groupBy(src, "node").agg(F.min("depth").alias("depth"))
         fresh = _persist_step(extended.join(reached, [src, "node"], "left_anti"))
         if fresh.isEmpty():
-            break
+            return reached
         reached = reached.unionByName(fresh)
-        frontier = fresh
-    return reached
+        hops *= 2
