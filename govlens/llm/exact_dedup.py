@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from govlens.llm.texts import text_slices, with_text_columns
+from govlens.llm.texts import text_key, text_slices, with_text_columns, without_rows
 
 TABLE_BYTES = 64 << 20
 FANOUT = 16
@@ -186,20 +186,24 @@ def with_digest(docs: DataFrame) -> DataFrame:
 
 
 def mark_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """For every document the one that stays, its group's size, whether it stays, and its digest.
+    """For every document the one that stays, its group's size, whether it stays, and its digest."""
+    return _marked(docs, table_bytes).drop("text_key")
 
-    Only groups of two or more meet the documents again, as digests and numbers.
-    """
+
+def _marked(docs: DataFrame, table_bytes: int) -> DataFrame:
+    """Only groups of two or more meet the documents again, as digests and numbers."""
     groups = text_groups(docs, table_bytes).where("group_size > 1")
-    rows = with_digest(docs.select("doc_id", "text")).drop("text")
+    rows = with_digest(docs.select("doc_id", "text", text_key())).drop("text")
     return rows.join(groups, "digest", "left").select(
-        "doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        "doc_id", "text_key", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.when(F.col("group_size").isNull(), True).otherwise(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """The documents that stay, with all their columns; the ids of the others are joined away."""
-    gone = mark_duplicates(docs, table_bytes).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """The documents that stay, with all their columns.
+
+    Where an id is repeated with different texts, each of its rows is judged on its own.
+    """
+    return without_rows(docs, _marked(docs, table_bytes).where("not kept"))

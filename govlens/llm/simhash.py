@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from govlens.llm.texts import with_text_columns
+from govlens.llm.texts import text_key, with_text_columns, without_rows
 from govlens.operators.graph import connected_components
 from govlens.session import staged
 
@@ -131,16 +131,22 @@ def fingerprint_links(prints: DataFrame, bits: int = 3) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
     """For each document its ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id reachable."""
-    rows = staged(with_fingerprint(docs.select("doc_id", "text"), shingle).drop("text"), "fingerprints")
+    return _with_components(docs, shingle, bits).drop("text_key")
+
+
+def _with_components(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
+    rows = staged(with_fingerprint(docs.select("doc_id", "text", text_key()), shingle).drop("text"), "fingerprints")
     nodes = rows.groupBy("fp").agg(F.min("doc_id").alias("id"))
     roots = connected_components(fingerprint_links(nodes.where("id is not null"), bits))
     shared = nodes.join(roots, nodes["id"] == roots["node"], "left").select(
         "fp", F.coalesce("component", "id").alias("component_id"))
     return rows.join(shared, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", "text_key", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
-    """One document of each component, the one with the smallest id, with all its columns."""
-    gone = near_duplicates(docs, shingle, bits).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document of each component, the one with the smallest id, with all its columns.
+
+    Where an id is repeated with different texts, each of its rows is judged on its own.
+    """
+    return without_rows(docs, _with_components(docs, shingle, bits).where("not doc_id <=> component_id"))

@@ -82,6 +82,18 @@ def keep_rows(docs: DataFrame, start: Callable[[], Callable[[list[bytes]], np.nd
     return docs.mapInArrow(run, docs.schema)
 
 
+def text_key() -> Column:
+    """What tells a row from others with the same id: a hash of its text."""
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
+
+
+def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``gone`` does not list by ``doc_id`` and ``text_key``."""
+    listed = gone.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_gone_id")) & (text_key() == F.col("_gone_key"))
+    return docs.join(listed, same, "left_anti")
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered while the words fit a bounded table."""
 

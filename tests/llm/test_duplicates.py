@@ -11,6 +11,7 @@ import xxhash
 
 from govlens.llm.exact_dedup import drop_duplicates, grace_groups, mark_duplicates
 from govlens.llm.simhash import close_links, drop_near_duplicates, fingerprint, near_duplicates
+from tests.llm.conftest import prose
 
 
 def _groups(texts):
@@ -97,6 +98,14 @@ def test_links_of_large_sets_lose_no_connection():
     assert roots(links) == roots(every)
 
 
+def test_repeated_and_null_ids_lose_no_text(spark):
+    other, third = prose(101, 40), prose(102, 40)
+    rows = [(1, prose(100, 40)), (5, prose(100, 40)), (5, other), (None, other), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for kept in (drop_duplicates(docs), drop_near_duplicates(docs)):
+        assert {tuple(r) for r in kept.collect()} == {rows[0], rows[2], rows[4]}
+
+
 def test_fingerprint_of_few_words():
     assert fingerprint(b"Two\twords", 3) == fingerprint(b"two words", 3) != 0
     assert fingerprint(b" \n", 3) == 0
