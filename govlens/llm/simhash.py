@@ -7,8 +7,8 @@ each combination of three blocks is a key on which close pairs meet. Rows are jo
 by key, and the Hamming distance of the rows that meet is verified.
 
 A key shared by very many fingerprints is not compared pair by pair: its free bits are
-cut into blocks again, and the same argument applies to the smaller sets. Each set
-returns links that connect what is connected, never all pairs. Equal fingerprints are
+cut into blocks again, and the same argument applies to the smaller sets, which are
+shuffled anew where they would not fit a task. Each set returns links that connect what is connected, never all pairs. Equal fingerprints are
 one node, however many documents have them.
 
 Null and empty texts have fingerprint zero and are linked like any other. Rows with a
@@ -19,10 +19,12 @@ fingerprints.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache, partial, reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ from govlens.session import staged
 
 SHARED_BLOCKS = 3
 ALL_PAIRS = 1024
+GROUP_ROWS = 1_000_000
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -94,39 +97,96 @@ def close_links(prints: np.ndarray, free: np.ndarray, bits: int) -> Iterator[tup
                 yield from ((int(part[i]), int(part[j])) for i, j in close_links(prints[part], rest, bits))
 
 
-def fingerprint_links(prints: DataFrame, bits: int = 3) -> DataFrame:
-    """Links between the ids of close fingerprints; ``prints`` has one ``id`` for each ``fp``."""
-    masks = _blocks(np.arange(64), bits + SHARED_BLOCKS)
-    keys = [sum(c) for c in combinations(masks, SHARED_BLOCKS)]
-    signed = [k - (1 << 64) if k >> 63 else k for k in keys]
-    met = prints.select("id", "fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(k)) for k in signed]))
-                        .alias("mask", "key"))
-    free = [np.array([b for b in range(64) if not k >> b & 1]) for k in keys]
+@cache
+def _free(mask: int) -> np.ndarray:
+    """The bit positions outside a signed mask."""
+    return np.array([b for b in range(64) if not mask >> b & 1])
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def fingerprint_links(prints: DataFrame, bits: int = 3, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Links between the ids of close fingerprints; ``prints`` has one ``id`` for each ``fp``.
+
+    A task compares at most ``group_rows`` fingerprints of one key. It hands on larger
+    groups row by row; their free bits are cut into blocks, and the finer keys are shuffled
+    again, until every group is small enough. No group holds more than 2 to the power of
+    its free bits, so this ends if ``group_rows`` exceeds that for ``bits`` + 1 free bits.
+    """
+    keys = [_signed(sum(c)) for c in combinations(_blocks(np.arange(64), bits + SHARED_BLOCKS), SHARED_BLOCKS)]
+    met = prints.select("id", "fp", F.explode(F.array(*map(F.lit, keys))).alias("mask"))
+    links = []
+    while True:
+        found = staged(_compared(met, bits, group_rows), "fingerprint-links")
+        links.append(found.where("fp is null").select("a", "b"))
+        left = found.where("fp is not null")
+        if left.isEmpty():
+            return reduce(DataFrame.unionByName, links).distinct()
+        met = left.select(F.col("a").alias("id"), "fp", "mask").mapInArrow(partial(_finer, bits), "id long, fp long, mask long")
+
+
+def _finer(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row once for every block of its mask's free bits, with the block added to the mask."""
+    for batch in batches:
+        for mask in batch["mask"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["mask"], mask))
+            for block in _blocks(_free(mask), bits + 1):
+                finer = pa.array(np.full(len(rows), mask | _signed(block)))
+                yield pa.RecordBatch.from_arrays([rows["id"], rows["fp"], finer], names=["id", "fp", "mask"])
+
+
+def _compared(met: DataFrame, bits: int, group_rows: int) -> DataFrame:
+    """Links (``a``, ``b``) inside groups that agree on their mask, and the rows (``a``, ``fp``, ``mask``) of large groups."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held: list[pa.RecordBatch] = []  # the last group so far; it may go on in the next batch
+        large = None  # the group that is being handed on
         for batch in batches:
-            same = (np.diff(batch["key"].to_numpy()) != 0) | (np.diff(batch["mask"].to_numpy()) != 0)
-            cut = int(np.flatnonzero(same)[-1]) + 1 if same.any() else 0
-            if cut:  # the last key may go on in the next batch
+            if large:
+                same = int(((batch["mask"].to_numpy() == large[0]) & (batch["key"].to_numpy() == large[1])).sum())
+                yield handed_on(batch.slice(0, same))
+                batch = batch.slice(same)
+            if not len(batch):
+                continue
+            large = None
+            change = (np.diff(batch["key"].to_numpy()) != 0) | (np.diff(batch["mask"].to_numpy()) != 0)
+            cut = int(np.flatnonzero(change)[-1]) + 1 if change.any() else 0
+            if cut or (held and _group(held[0]) != _group(batch)):
                 yield from linked([*held, batch.slice(0, cut)])
                 held = []
             held.append(batch.slice(cut))
+            if sum(map(len, held)) > group_rows:
+                large = _group(held[0])
+                yield from map(handed_on, held)
+                held = []
         if held:
             yield from linked(held)
 
+    def handed_on(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([rows["id"], pa.nulls(len(rows), pa.int64()), rows["fp"], rows["mask"]],
+                                          names=["a", "b", "fp", "mask"])
+
     def linked(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, fps, mask, key = (np.concatenate([p[c].to_numpy() for p in parts]) for c in ("id", "fp", "mask", "key"))
         edges = np.flatnonzero((np.diff(key) != 0) | (np.diff(mask) != 0)) + 1
         starts, ends = np.append(0, edges), np.append(edges, len(key))
         found = []
         for a, b in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist(), strict=True):
-            found += [(ids[a + i], ids[a + j]) for i, j in close_links(fps[a:b].view(np.uint64), free[mask[a]], bits)]
+            found += [(ids[a + i], ids[a + j]) for i, j in close_links(fps[a:b].view(np.uint64), _free(int(mask[a])), bits)]
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["a", "b"])
+            none = pa.nulls(len(found), pa.int64())
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in zip(*found, strict=True)), none, none],
+                                             names=["a", "b", "fp", "mask"])
+
+    keyed = met.withColumn("key", F.col("fp").bitwiseAND(F.col("mask")))
+    return (keyed.repartition("mask", "key").sortWithinPartitions("mask", "key")
+            .mapInArrow(link, "a long, b long, fp long, mask long"))
+
 
-    return (met.repartition("mask", "key").sortWithinPartitions("mask", "key")
-            .mapInArrow(link, "a long, b long").distinct())
+def _group(rows: pa.RecordBatch) -> tuple[int, int]:
+    return rows["mask"][0].as_py(), rows["key"][0].as_py()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import xxhash
 
 from govlens.llm.exact_dedup import drop_duplicates, grace_groups, mark_duplicates
-from govlens.llm.simhash import close_links, drop_near_duplicates, fingerprint, near_duplicates
+from govlens.llm.simhash import close_links, drop_near_duplicates, fingerprint, fingerprint_links, near_duplicates
 from tests.llm.conftest import prose
 
 
@@ -71,7 +71,7 @@ def test_near_copies(docs, texts, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
-def test_links_of_large_sets_lose_no_connection():
+def test_links_of_large_sets_lose_no_connection(spark):
     pick = random.Random(4)
     base = pick.getrandbits(64)
     prints = {base}
@@ -96,6 +96,9 @@ def test_links_of_large_sets_lose_no_connection():
     every = [(a, b) for a in range(len(ordered)) for b in range(a) if (ordered[a] ^ ordered[b]).bit_count() <= 3]
     assert all((ordered[a] ^ ordered[b]).bit_count() <= 3 for a, b in links)
     assert roots(links) == roots(every)
+    table = spark.createDataFrame([(n, p - (1 << 64) if p >> 63 else p) for n, p in enumerate(ordered)], "id long, fp long")
+    shuffled = [tuple(r) for r in fingerprint_links(table, group_rows=200).collect()]
+    assert roots(shuffled) == roots(every)
 
 
 def test_repeated_and_null_ids_lose_no_text(spark):
