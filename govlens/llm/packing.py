@@ -11,7 +11,7 @@ where they fit best. Between epochs each island sends its best packing to the ne
 An island stops as soon as no better packing can exist.
 
 Null and empty texts are the end mark alone. Rows that repeat an id are packed as
-documents of their own. An empty table gives an empty result.
+documents of their own, and pools stay even however often an id occurs. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -156,10 +156,11 @@ def evolve(sizes: np.ndarray, known: list[np.ndarray], seed: int, length: int =
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) -> DataFrame:
     """One row for each piece: where it starts in its document and where it stands in which sequence."""
-    pieces = staged(with_pieces(docs.select("doc_id", "text"), tokenizer, length).drop("text"), "pieces")
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    pieces = staged(with_pieces(numbered, tokenizer, length).drop("text"), "pieces")
     pools = max(1, -(-pieces.count() // POOL))
     item = F.struct((F.col("n_tokens") % length).alias("size"), "doc_id", "n_tokens", "checksums")
-    pooled = (pieces.groupBy(F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(pools)).alias("pool"))
+    pooled = (pieces.groupBy(F.pmod(F.xxhash64("row"), F.lit(pools)).alias("pool"))
               .agg(F.sort_array(F.collect_list(item), asc=False).alias("items")))
     tasks = max(1, pools * ISLANDS // 8)  # small rows, much work: not for Spark to merge by size
     state = pooled.select("pool", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
