@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -31,7 +32,8 @@ LEAF_CHARS = 2048
 WINDOW_CHARS = 48
 KNOWN_RUNS = 1_000_000
 #: Python counts these control characters as white space, Unicode and the tokenizers library do not.
-_NO_SPACE = {c: None for c in map(chr, range(0x1C, 0x20))}
+_NO_SPACE = "\x1c\x1d\x1e\x1f"
+_RUN = regex.compile(r"\P{White_Space}+")
 
 
 @dataclass
@@ -55,16 +57,13 @@ class TreeEncoder:
         if len(self.known) > KNOWN_RUNS:
             self.known.clear()
         trees = [self._halve(t) for t in texts]
-        leaves = [leaf.split() for tree in trees for leaf in tree]
+        leaves = [_runs(leaf) for tree in trees for leaf in tree]
         self._learn(leaves)
         done, at = [], 0
-        for text, tree in zip(texts, trees, strict=True):
-            if any(c in text for c in _NO_SPACE):
-                done.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
-            else:
-                runs = self._join(tree, leaves[at:at + len(tree)])
-                done.append(b"".join([self.known[run] if type(run) is str else np.array(run.ids, "<u4").tobytes()
-                                      for run in runs]))
+        for tree in trees:
+            runs = self._join(tree, leaves[at:at + len(tree)])
+            done.append(b"".join([self.known[run] if type(run) is str else np.array(run.ids, "<u4").tobytes()
+                                  for run in runs]))
             at += len(tree)
         return done
 
@@ -84,7 +83,7 @@ class TreeEncoder:
 
     def _join(self, tree: list[str], parts: list[list]) -> list[str | Long]:
         """Join neighbouring halves level by level; parts are lists of runs."""
-        glued = [bool(a and b) and not a[-1].isspace() and not b[0].isspace() for a, b in zip(tree, tree[1:], strict=False)]
+        glued = [bool(a and b) and not _is_space(a[-1]) and not _is_space(b[0]) for a, b in zip(tree, tree[1:], strict=False)]
         while len(parts) > 1:
             joined = []
             for k in range(0, len(parts), 2):
@@ -132,6 +131,15 @@ class TreeEncoder:
         return Long(run, made.ids, made.offsets)
 
 
+def _is_space(char: str) -> bool:
+    return char.isspace() and char not in _NO_SPACE
+
+
+def _runs(text: str) -> list[str]:
+    """The parts of a text between white space."""
+    return _RUN.findall(text) if any(c in text for c in _NO_SPACE) else text.split()
+
+
 def _text(run: str | Long) -> str:
     return run.text if isinstance(run, Long) else run
 

@@ -11,7 +11,8 @@ where they fit best. Between epochs each island sends its best packing to the ne
 An island stops as soon as no better packing can exist.
 
 Null and empty texts are the end mark alone. Rows that repeat an id are packed as
-documents of their own, and pools stay even however often an id occurs. An empty table gives an empty result.
+documents of their own, and pools stay even however often an id occurs. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
