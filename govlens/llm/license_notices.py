@@ -87,9 +87,13 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None) -> Data
         def scan(text: bytes) -> tuple[int, list[dict]]:
             split = folded(text).split()
             words = b" %s " % b" ".join(split)
-            found = [{"phrase": n.phrase.decode(), "label": n.label, "first_word": words.count(b" ", 0, a) - 1,
-                      "words": words.count(b" ", a, b) + 1, "edits": edits, "found": words[a:b].decode()}
-                     for n in known for a, b, edits in n.search(words)]
+            places = sorted(((a, b, edits, n) for n in known for a, b, edits in n.search(words)), key=lambda p: p[:3])
+            found, at, before = [], 0, 0  # the words before ``at``
+            for a, b, edits, n in places:
+                before += words.count(b" ", at, a)
+                at = a
+                found.append({"phrase": n.phrase.decode(), "label": n.label, "first_word": before - 1,
+                              "words": words.count(b" ", a, b) + 1, "edits": edits, "found": words[a:b].decode()})
             return len(split), sorted(found, key=lambda m: (m["first_word"], m["phrase"], m["words"]))
 
         return lambda texts: zip(*map(scan, texts), strict=True)
