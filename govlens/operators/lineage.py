@@ -12,8 +12,7 @@ from govlens.operators.graph import reachability
 def inherit_labels_transitive(lineage: DataFrame, sites: DataFrame) -> DataFrame:
     """Each output inherits the highest label of every site it derives from.
 
-    Reachability follows sources that are themselves outputs, any number of hops,
-    breadth-first. Per output: reached sites, unresolved sources (neither output nor
+    Reachability follows sources that are themselves outputs, any number of hops. Per output: reached sites, unresolved sources (neither output nor
     cleaned site; all null sources together count once), the inherited label and the
     fewest hops to a site carrying it.
     """
