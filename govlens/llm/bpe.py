@@ -30,7 +30,7 @@ from govlens.llm.texts import with_text_columns
 
 LEAF_CHARS = 2048
 WINDOW_CHARS = 48
-KNOWN_RUNS = 1_000_000
+KNOWN_RUNS = 300_000
 #: Python counts these control characters as white space, Unicode and the tokenizers library do not.
 _NO_SPACE = "\x1c\x1d\x1e\x1f"
 _RUN = regex.compile(r"\P{White_Space}+")
