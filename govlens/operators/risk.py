@@ -34,11 +34,17 @@ def sites_beside(sites: DataFrame, facts: DataFrame, fact_columns: list[str],
     return matched.select(*columns).unionByName(unmatched.select(*columns))
 
 
-def risk_grid(sites: DataFrame, detections: DataFrame) -> DataFrame:
-    """Every cleaned site beside each of its distinct findings (``dedup_findings``)."""
+def risk_grid(sites: DataFrame, detections: DataFrame, keep_orphans: bool = False) -> DataFrame:
+    """Every cleaned site beside each of its distinct findings (``dedup_findings``).
+
+    ``keep_orphans`` adds the findings of unlisted sites, with null site columns.
+    """
     findings = dedup_findings(detections).select("site_id", "detection_type", "match_count_clean")
     left = sites.select(*GRID_SITE_COLUMNS, "assistant_accessible", "has_anonymous_links")
     grid = sites_beside(left, findings, ["detection_type", "match_count_clean"])
+    if keep_orphans:
+        orphans = findings.join(sites.select("site_id"), "site_id", "left_anti")
+        grid = grid.unionByName(orphans, allowMissingColumns=True)
     return grid.select(*GRID_SITE_COLUMNS, "detection_type", "match_count_clean",
                        "assistant_accessible", "has_anonymous_links")
 

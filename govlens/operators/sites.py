@@ -108,8 +108,9 @@ def resolve_duplicate_sites(sites: DataFrame) -> DataFrame:
     """Point each site at a canonical id shared by all copies of the same site.
 
     Copies share stripped, lower-cased name and owner; a null name or owner never
-    matches. The canonical id is the smallest site_id of the group. Groups are found
-    by aggregation (map-side partial), then joined back; nothing is deleted.
+    matches. The canonical id is the smallest site_id of the group, and the group's size is
+    its number of different ids, so one site listed twice is no group of two. Groups are
+    found by aggregation (map-side partial), then joined back; nothing is deleted.
     """
     keyed = sites.select(
         "site_id",
@@ -119,7 +120,7 @@ def resolve_duplicate_sites(sites: DataFrame) -> DataFrame:
     matchable = F.col("_name_key").isNotNull() & F.col("_owner_key").isNotNull()
     groups = (keyed.filter(matchable)
               .groupBy("_name_key", "_owner_key")
-              .agg(F.min("site_id").alias("canonical_site_id"), F.count("*").alias("group_size")))
+              .agg(F.min("site_id").alias("canonical_site_id"), F.countDistinct("site_id").alias("group_size")))
     joined = keyed.join(groups, ["_name_key", "_owner_key"], "left")
     return joined.select(
         "site_id",
@@ -129,7 +130,7 @@ def resolve_duplicate_sites(sites: DataFrame) -> DataFrame:
 
 
 def duplicate_site_conflicts(sites: DataFrame) -> DataFrame:
-    """Groups of more than one site copy, and whether the copies disagree on label.
+    """Groups of more than one site id, and whether their rows disagree on label.
 
     One aggregation over the same keys as ``resolve_duplicate_sites``; no join back.
     """
@@ -139,7 +140,7 @@ def duplicate_site_conflicts(sites: DataFrame) -> DataFrame:
     matchable = F.col("_name_key").isNotNull() & F.col("_owner_key").isNotNull()
     return (keyed.filter(matchable).groupBy("_name_key", "_owner_key")
             .agg(F.min("site_id").alias("canonical_site_id"),
-                 F.count("*").alias("member_sites"),
+                 F.countDistinct("site_id").alias("member_sites"),
                  F.countDistinct("new_label").alias("distinct_labels"),
                  F.sum("item_count").alias("total_items"))
             .filter(F.col("member_sites") > 1)

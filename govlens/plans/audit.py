@@ -214,18 +214,18 @@ SELECT site_id,
   CASE WHEN nk IS NULL OR ok IS NULL THEN site_id
        ELSE min(site_id) OVER (PARTITION BY nk, ok) END AS canonical_site_id,
   CASE WHEN nk IS NULL OR ok IS NULL THEN 1
-       ELSE count(*) OVER (PARTITION BY nk, ok) END AS group_size
+       ELSE count(DISTINCT site_id) OVER (PARTITION BY nk, ok) END AS group_size
 FROM (SELECT site_id, lower({strip('site_name')}) AS nk, lower({strip('owner')}) AS ok
       FROM clean_sites)"""
 
 DUPLICATE_SITE_CONFLICTS_SQL = with_ctes(CLEAN_SITES) + f"""
-SELECT min(site_id) AS canonical_site_id, count(*) AS member_sites,
+SELECT min(site_id) AS canonical_site_id, count(DISTINCT site_id) AS member_sites,
        count(DISTINCT new_label) AS distinct_labels, count(DISTINCT new_label) > 1 AS conflicting,
        CAST(sum(item_count) AS BIGINT) AS total_items
 FROM (SELECT site_id, new_label, item_count, lower({strip('site_name')}) AS nk,
              lower({strip('owner')}) AS ok FROM clean_sites)
 WHERE nk IS NOT NULL AND ok IS NOT NULL
-GROUP BY nk, ok HAVING count(*) > 1"""
+GROUP BY nk, ok HAVING count(DISTINCT site_id) > 1"""
 
 CLEAN_MATCH_COUNTS_SQL = f"""
 SELECT site_id, detection_type, match_count, sample_context, scanned_at, scan_run,

@@ -46,6 +46,9 @@ DEPT_ALIASES = _schema(("alias", S), ("department", S))
 PROTECTION_CONTROLS = _schema(("label", S), ("control", S))
 DELIVERED_FILES = _schema(("path", S), ("received_at", TS), ("content", S))
 
+# Columns that some exports have besides those every export must have.
+OPTIONAL_COLUMNS = {"site_inventory": _schema(("sharing_exposure", S))}
+
 # Table name -> schema, for readers that load a whole data folder.
 TABLES = {
     "site_inventory": SITE_INVENTORY,

@@ -24,25 +24,29 @@ def trim_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip() for c in df.columns])
 
 
-def conform(df: DataFrame, schema: StructType, source: str = "input") -> DataFrame:
+def conform(df: DataFrame, schema: StructType, source: str = "input",
+            optional: StructType | None = None) -> DataFrame:
     """Select the schema's columns by trimmed name and cast them to its types.
 
-    Fails before any job runs when a required column is missing, naming it.
+    Fails before any job runs when a required column is missing, naming it. Columns of
+    ``optional`` are kept where the input has them.
     """
     df = trim_headers(df)
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnsError(f"{source} lacks required column(s): {', '.join(missing)}")
+    extra = [f for f in optional or () if f.name in present]
     return df.select([
         (F.col(f.name) if df.schema[f.name].dataType == f.dataType
          else F.col(f.name).try_cast(f.dataType)).alias(f.name)
-        for f in schema.fields
+        for f in [*schema.fields, *extra]
     ])
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str | None = None,
-               null_tokens=PANDAS_NULL_TOKENS, multi_line: bool = False) -> DataFrame:
+               null_tokens=PANDAS_NULL_TOKENS, multi_line: bool = False,
+               optional: StructType | None = None) -> DataFrame:
     """Read one export (Parquet by default, or CSV) and conform it to ``schema``.
 
     CSV is read as text with a header and RFC-4180 quoting; ``null_tokens`` become null
@@ -59,7 +63,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str | No
                           for c in raw.columns])
     else:
         raw = spark.read.format(fmt).load(path)
-    return conform(raw, schema, source=path)
+    return conform(raw, schema, source=path, optional=optional)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,4 +72,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of ``<name>.parquet`` exports."""
-    return read_table(spark, table_path(data_dir, name), schemas.TABLES[name])
+    return read_table(spark, table_path(data_dir, name), schemas.TABLES[name],
+                      optional=schemas.OPTIONAL_COLUMNS.get(name))
