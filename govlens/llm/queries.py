@@ -6,11 +6,13 @@ or piece of a document) of the whole table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govlens.llm import (bpe, exact_dedup, language_id, license_notices, packing, quality, sharding,
-                         simhash, toxicity, warc)
+from govlens.llm import (bpe, byte_bpe, centroids, exact_dedup, filter_audit, language_id, license_notices,
+                         packing, quality, sharding, simhash, toxicity, warc)
 from govlens.llm.texts import held_out
 from govlens.session import job_output_dir
 
@@ -99,3 +101,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     ratio = quality.corpus_ratio(docs, _table(spark, data_dir, "labels"))
     return quality.apply_quality_rules(docs.select("doc_id", "text"), ratio).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every usable embedding, with the summed squared distances of its cluster and of all."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    found = centroids.fit_clusters(vectors, "vec_id", "embedding")
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in found.centroids]
+    assigned = centroids.assign_clusters(vectors, "embedding", found)
+
+    def of_cluster(values: list):
+        return F.get(F.array(*map(F.lit, values)), F.col("cluster"))
+
+    return assigned.select("vec_id", "cluster", "distance", of_cluster(found.inertia).cast("long").alias("cluster_inertia"),
+                           F.lit(sum(found.inertia)).cast("long").alias("inertia"),
+                           of_cluster(digests).cast("string").alias("centroid_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove at each step of all their orders, for each language."""
+    words = filter_audit.document_words(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return filter_audit.filter_orders(filter_audit.subset_survivors(words))
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level token counts of every document, with digests of its ids and of the bytes decoded from them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return byte_bpe.encode_and_decode(docs, byte_bpe.default_ranks(), keep=False).select(
+        "doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

@@ -53,9 +53,9 @@ def with_text_columns(docs: DataFrame, start: Callable[[], Callable[[list[bytes]
 
     ``start()`` runs once in each task and returns the function that turns a list of
     texts into one sequence of values for each field. Input columns with the name of
-    a new field are replaced.
+    a new field, in any case unless the session tells names apart by case, are replaced.
     """
-    source = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in fields.names])
+    source = docs.drop(*fields.names)
     types = [to_arrow_type(f.dataType) for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
