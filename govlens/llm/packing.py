@@ -5,10 +5,12 @@ into full pieces, and a shorter first piece if a rest remains. Full pieces fill
 sequences; the rests and the short documents are packed.
 
 Documents are dealt into pools of bounded size. Several islands evolve packings of each
-pool: a child takes over well-filled sequences whole from one parent, the other parent's
-sequences that share documents with them are dissolved, and the displaced documents go
-where they fit best. Between epochs each island sends its best packing to the next one.
-An island stops as soon as no better packing can exist.
+pool, from best fit in random orders and in descending order: a child takes over
+well-filled sequences whole from one parent, the other parent's sequences that share
+documents with them are dissolved, and so are the emptiest ones. The displaced documents
+first take the place of smaller ones where that fills a sequence better, then go where they
+fit best. Between epochs each island sends its best packing to the next one. An island
+stops as soon as no better packing can exist.
 
 Null and empty texts are the end mark alone. Rows that repeat an id are packed as
 documents of their own, and pools stay even however often an id occurs. An empty table
@@ -20,15 +22,20 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from bisect import bisect_right, insort
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from govlens.llm.byte_bpe import PATTERN, ByteEncoder
 from govlens.llm.texts import with_text_columns
 from govlens.session import staged
 
@@ -37,16 +44,21 @@ END_MARK = 2
 POOL = 4096
 ISLANDS = 2
 EPOCHS = 2
-GENERATIONS = 4
-POPULATION = 6
-#: How byte-level BPE vocabularies split text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+GENERATIONS = 8
+POPULATION = 8
+#: Documents of a sequence that are also tried in pairs when others could take their place.
+PAIRED = 6
+#: The tokenizer's pattern is searched in texts without runs of white space as long as this.
+LONG_SPACE = 10_000
+_LONG_SPACE = regex.compile(r"\p{White_Space}{%d,}+" % LONG_SPACE)
 
 
-def byte_level_encoder(spec: dict) -> tiktoken.Encoding:
+def byte_level_encoder(spec: dict) -> Callable[[str], np.ndarray]:
     """An encoder for a byte-level BPE file of the tokenizers library, with the same ids.
 
-    Such files write bytes without a printable character as characters from 256 on.
+    Such files write bytes without a printable character as characters from 256 on. The
+    pattern search fails on very long white space, so all but the last character of such a
+    run, which are one part of the text, are encoded apart.
     """
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -54,7 +66,19 @@ def byte_level_encoder(spec: dict) -> tiktoken.Encoding:
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): rank
              for token, rank in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    library = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    merging = lru_cache(maxsize=1)(lambda: ByteEncoder(ranks))
+
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text) if len(text) >= LONG_SPACE else ():
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            parts += [library.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                      np.frombuffer(merging().encode_parts([text[run.start():end].encode()])[0], "<u4")]
+            at = end
+        return np.concatenate([*parts, library.encode_to_numpy(text[at:], allowed_special="all")])
+
+    return encode
 
 
 def with_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, end_mark: int = END_MARK) -> DataFrame:
@@ -66,10 +90,10 @@ def with_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, end_mar
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def start() -> Callable:
-        encoder = byte_level_encoder(json.loads(spec.value))
+        encode = byte_level_encoder(json.loads(spec.value))
 
         def measure(text: bytes) -> tuple[int, list[int]]:
-            ids = np.append(encoder.encode_to_numpy(text.decode(), allowed_special="all"), end_mark).astype("<u4")
+            ids = np.append(encode(text.decode()), end_mark).astype("<u4")
             cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)] if len(ids) > length else [0, len(ids)]
             return len(ids), [zlib.crc32(ids[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
@@ -107,52 +131,84 @@ def best_fit(items: list[int], sizes: list[int], packing: list[int], rooms: list
         packing[item] = number
 
 
+def take_places(bins: list[list[int]], rooms: list[int], loose: list[int], sizes: list[int]) -> list[int]:
+    """Let loose items replace one or two smaller ones where a sequence then holds more.
+
+    Each sequence takes the replacement that fills it best. Returns the items that are
+    loose afterwards, the largest first.
+    """
+    pool = sorted((sizes[i], i) for i in loose)
+    for number, (items, room) in enumerate(zip(bins, rooms, strict=True)):
+        alone = [(sizes[i], (i,)) for i in items]
+        pairs = combinations(items, 2) if len(items) <= PAIRED else ()
+        gain, place, gone = 0, 0, ()
+        for size, some in chain(alone, ((sizes[i] + sizes[j], (i, j)) for i, j in pairs)) if room else ():
+            at = bisect_right(pool, (size + room, len(sizes))) - 1
+            if at >= 0 and pool[at][0] - size > gain:
+                gain, place, gone = pool[at][0] - size, at, some
+        if gain:
+            bins[number] = [i for i in items if i not in gone] + [pool.pop(place)[1]]
+            rooms[number] = room - gain
+            for i in gone:
+                insort(pool, (sizes[i], i))
+    return [i for _, i in reversed(pool)]
+
+
 def crossover(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, length: int,
               random: np.random.Generator) -> np.ndarray:
     """A child of two packings that inherits well-filled sequences of ``other`` whole."""
     fill = np.bincount(other, sizes)
     taken = (fill >= np.quantile(fill, 0.5)) & (random.random(len(fill)) < 0.5)
     injected = taken[other]
-    dissolved = np.zeros(one.max() + 1, bool)
+    rest = np.bincount(one, sizes)
+    dissolved = (rest <= np.quantile(rest, 0.05)) & (random.random() < 0.7)
     dissolved[one[injected]] = True
     displaced = dissolved[one] & ~injected
-    label = np.where(injected, other + len(dissolved), one)
     kept = ~displaced
-    _, numbers = np.unique(label[kept], return_inverse=True)
-    child = np.zeros(len(one), np.int64)
-    child[kept] = numbers
-    packing, rooms = child.tolist(), (length - np.bincount(numbers, sizes[kept])).astype(int).tolist()
-    best_fit(np.flatnonzero(displaced).tolist(), sizes.tolist(), packing, rooms, length)
-    return np.array(packing)
-
-
-def evolve(sizes: np.ndarray, known: list[np.ndarray], seed: int, length: int = SEQUENCE) -> np.ndarray:
+    _, numbers = np.unique(np.where(injected, other + len(dissolved), one)[kept], return_inverse=True)
+    order, plain = np.flatnonzero(kept)[np.argsort(numbers, kind="stable")], sizes.tolist()
+    bins = [part.tolist() for part in np.split(order, np.cumsum(np.bincount(numbers))[:-1])] if len(order) else []
+    rooms = [length - sum(plain[i] for i in items) for items in bins]
+    loose = take_places(bins, rooms, np.flatnonzero(displaced).tolist(), plain)
+    child = [0] * len(one)
+    for number, items in enumerate(bins):
+        for i in items:
+            child[i] = number
+    best_fit(loose, plain, child, rooms, length)
+    return np.array(child)
+
+
+def evolve(sizes: np.ndarray, known: list[np.ndarray], seed: int, length: int = SEQUENCE,
+           generations: int = GENERATIONS) -> np.ndarray:
     """The best packing after some generations; ``sizes`` descend, ``known`` are earlier packings."""
     random = np.random.default_rng(seed)
     fewest = -(-int(sizes.sum()) // length)
 
-    def cost(packing: np.ndarray) -> tuple[int, float]:
+    def rated(packing: np.ndarray) -> tuple[int, float, np.ndarray]:
         fill = np.bincount(packing, sizes)
-        return len(fill), -float(np.square(fill / length).mean())
+        return len(fill), -float(np.square(fill / length).mean()), packing
 
-    def first(order: np.ndarray) -> np.ndarray:
+    def first(order: np.ndarray) -> tuple[int, float, np.ndarray]:
         packing = [0] * len(sizes)
         best_fit(order.tolist(), sizes.tolist(), packing, [], length)
-        return np.array(packing)
-
-    group = list(known) or [first(np.arange(len(sizes)))]
-    if not len(sizes) or min(map(cost, group))[0] == fewest:
-        return min(group, key=cost)
-    while len(group) < POPULATION:  # nearly descending orders pack almost as well, yet differently
-        group.append(first(np.argsort(-sizes * random.uniform(0.8, 1.0, len(sizes)), kind="stable")))
-    for _ in range(GENERATIONS):
-        group.sort(key=cost)
-        if cost(group[0])[0] == fewest:
+        return rated(np.array(packing, np.int64))
+
+    def cost(entry: tuple[int, float, np.ndarray]) -> tuple[int, float]:
+        return entry[:2]
+
+    group = [*map(rated, known)] or [first(np.arange(len(sizes)))]
+    if not len(sizes) or min(group, key=cost)[0] == fewest:
+        return min(group, key=cost)[2]
+    group += [first(random.permutation(len(sizes))) for _ in range(POPULATION - len(group))]
+    for _ in range(generations):
+        pairs = [random.choice(len(group), 2, replace=False) for _ in range(POPULATION // 2)]
+        group += [rated(crossover(group[a][2], group[b][2], sizes, length, random)) for a, b in pairs]
+        distinct = {cost(entry): entry for entry in group}  # equal packings would take over
+        group = sorted([*distinct.values(), *(e for e in group if distinct[cost(e)] is not e)],
+                       key=lambda e: (distinct[cost(e)] is not e, cost(e)))[:POPULATION]
+        if group[0][0] == fewest:
             break
-        parents = [group[i] for i in random.permutation(len(group))]
-        children = [crossover(a, b, sizes, length, random) for a, b in zip(parents[::2], parents[1::2], strict=False)]
-        group = sorted([*group, *children], key=cost)[:POPULATION]
-    return min(group, key=cost)
+    return group[0][2]
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) -> DataFrame:
