@@ -8,17 +8,19 @@ around the join is encoded anew and grows until it ends at white space or agrees
 exactly, token for token, with both sides. The ids equal those of encoding the text at
 once, also for very long texts without any white space.
 
-Null and empty texts have no ids and decode to an empty text.
+Null and empty texts have no ids and decode to an empty text. Repeated rows get equal
+results. An empty table gives an empty result. Input columns with the name of a new one
+are replaced.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import regex
@@ -38,11 +40,15 @@ _RUN = regex.compile(r"\P{White_Space}+")
 
 @dataclass
 class Long:
-    """A run of characters too long to encode anew at each join: its text, ids and their places."""
+    """A run of characters too long to encode anew at each join: its text, ids, and their begins and ends."""
 
     text: str
-    ids: list[int]
-    spans: list[tuple[int, int]]
+    ids: np.ndarray
+    spans: np.ndarray
+
+    def tokens(self, begin: int, end: int, shift: int = 0) -> list[tuple[int, int, int]]:
+        """Some ids with their begins and ends."""
+        return list(zip(self.ids[begin:end].tolist(), *(self.spans[begin:end] + shift).T.tolist(), strict=True))
 
 
 class TreeEncoder:
@@ -57,14 +63,17 @@ class TreeEncoder:
         if len(self.known) > KNOWN_RUNS:
             self.known.clear()
         trees = [self._halve(t) for t in texts]
-        leaves = [_runs(leaf) for tree in trees for leaf in tree]
-        self._learn(leaves)
-        done, at = [], 0
-        for tree in trees:
-            runs = self._join(tree, leaves[at:at + len(tree)])
-            done.append(b"".join([self.known[run] if type(run) is str else np.array(run.ids, "<u4").tobytes()
+        glued = [[bool(a and b) and not _is_space(a[-1]) and not _is_space(b[0])
+                  for a, b in zip(tree, tree[1:], strict=False)] for tree in trees]
+        parts = [[_runs(leaf) for leaf in tree] for tree in trees]
+        # Runs that a cut went through are encoded when they are joined.
+        self._learn([runs[before:len(runs) - after] for leaves, cuts in zip(parts, glued, strict=True)
+                     for runs, before, after in zip(leaves, [False, *cuts], [*cuts, False], strict=True)])
+        done = []
+        for leaves, cuts in zip(parts, glued, strict=True):
+            runs = self._join(leaves, cuts)
+            done.append(b"".join([self.known[run] if type(run) is str else run.ids.astype("<u4").tobytes()
                                   for run in runs]))
-            at += len(tree)
         return done
 
     def _halve(self, text: str) -> list[str]:
@@ -81,9 +90,8 @@ class TreeEncoder:
         for run, made in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
             self.known[run] = np.array(made.ids, "<u4").tobytes()
 
-    def _join(self, tree: list[str], parts: list[list]) -> list[str | Long]:
-        """Join neighbouring halves level by level; parts are lists of runs."""
-        glued = [bool(a and b) and not _is_space(a[-1]) and not _is_space(b[0]) for a, b in zip(tree, tree[1:], strict=False)]
+    def _join(self, parts: list[list], glued: list[bool]) -> list[str | Long]:
+        """Join neighbouring halves level by level; parts are lists of runs, glued where a cut went through one."""
         while len(parts) > 1:
             joined = []
             for k in range(0, len(parts), 2):
@@ -107,28 +115,29 @@ class TreeEncoder:
         size, seam = self.window, len(a.text)
         while size < max(seam, len(b.text)):
             first, last = _border_before(a.spans, seam - size), _border_after(b.spans, size)
-            begin = a.spans[first][0] if first else 0
-            end = b.spans[last][0] if last < len(b.spans) else len(b.text)
-            made = self.tokenizer.encode(a.text[begin:] + b.text[:end], add_special_tokens=False)
-            spans = [(s + begin, e + begin) for s, e in made.offsets]
-            tokens = list(zip(made.ids, spans, strict=True))
-            before = {(a.ids[n], a.spans[n]): n for n in range(first, len(a.ids))}
-            after = {(b.ids[n], (b.spans[n][0] + seam, b.spans[n][1] + seam)): n for n in range(last)}
-            from_left = next((n for n, t in enumerate(tokens) if t in before and t[1][1] <= seam - size // 2), None)
+            begin = int(a.spans[first, 0]) if first else 0
+            end = int(b.spans[last, 0]) if last < len(b.spans) else len(b.text)
+            made = self._encoded(a.text[begin:] + b.text[:end])
+            made.spans += begin
+            tokens = made.tokens(0, len(made.ids))
+            before = {token: first + n for n, token in enumerate(a.tokens(first, len(a.ids)))}
+            after = {token: n for n, token in enumerate(b.tokens(0, last, seam))}
+            from_left = next((n for n, t in enumerate(tokens) if t in before and t[2] <= seam - size // 2), None)
             to_right = next((n for n in range(len(tokens) - 1, -1, -1)
-                             if tokens[n] in after and tokens[n][1][0] >= seam + size // 2), None)
+                             if tokens[n] in after and tokens[n][1] >= seam + size // 2), None)
             if from_left is not None and to_right is not None:
                 head, tail = before[tokens[from_left]], after[tokens[to_right]]
-                return Long(text, a.ids[:head] + made.ids[from_left:to_right] + b.ids[tail:],
-                            a.spans[:head] + spans[from_left:to_right] + [(s + seam, e + seam) for s, e in b.spans[tail:]])
+                return Long(text, np.concatenate([a.ids[:head], made.ids[from_left:to_right], b.ids[tail:]]),
+                            np.concatenate([a.spans[:head], made.spans[from_left:to_right], b.spans[tail:] + seam]))
             size *= 2
-        return self._long(text)
+        return self._encoded(text)
 
     def _long(self, run: str | Long) -> Long:
-        if isinstance(run, Long):
-            return run
+        return run if isinstance(run, Long) else self._encoded(run)
+
+    def _encoded(self, run: str) -> Long:
         made = self.tokenizer.encode(run, add_special_tokens=False)
-        return Long(run, made.ids, made.offsets)
+        return Long(run, np.array(made.ids, np.int64), np.fromiter(chain.from_iterable(made.offsets), np.int64).reshape(-1, 2))
 
 
 def _is_space(char: str) -> bool:
@@ -144,18 +153,18 @@ def _text(run: str | Long) -> str:
     return run.text if isinstance(run, Long) else run
 
 
-def _border_before(spans: list[tuple[int, int]], place: int) -> int:
+def _border_before(spans: np.ndarray, place: int) -> int:
     """The last token that starts at ``place`` or earlier, where the one before it has ended."""
-    at = max(0, bisect_left(spans, (place + 1, 0)) - 1)
-    while at and spans[at][0] < spans[at - 1][1]:
+    at = max(0, int(np.searchsorted(spans[:, 0], place, side="right")) - 1)
+    while at and spans[at, 0] < spans[at - 1, 1]:
         at -= 1
     return at
 
 
-def _border_after(spans: list[tuple[int, int]], place: int) -> int:
+def _border_after(spans: np.ndarray, place: int) -> int:
     """The first token that starts at ``place`` or later, where the one before it has ended."""
-    at = bisect_left(spans, (place, 0))
-    while 0 < at < len(spans) and spans[at][0] < spans[at - 1][1]:
+    at = int(np.searchsorted(spans[:, 0], place))
+    while 0 < at < len(spans) and spans[at, 0] < spans[at - 1, 1]:
         at += 1
     return at
 
