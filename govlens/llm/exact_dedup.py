@@ -9,8 +9,8 @@ after a shuffle by digest. Spill files live only while their task runs, so a los
 executor costs a repeated task and nothing else.
 
 The row with the smallest ``doc_id`` of equal texts stays. Null texts count as empty,
-and all empty texts are equal. Rows with the same ``doc_id`` and text stay or go
-together; a null ``doc_id`` is larger than any other.
+and all empty texts are equal. A null ``doc_id`` is larger than any other. Where copies
+are dropped, one of several rows with the same ``doc_id`` and text stays.
 """
 
 from __future__ import annotations
@@ -204,6 +204,6 @@ def _marked(docs: DataFrame, table_bytes: int) -> DataFrame:
 def drop_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """The documents that stay, with all their columns.
 
-    Where an id is repeated with different texts, each of its rows is judged on its own.
+    Where an id is repeated with different texts, each of them is judged on its own.
     """
     return without_rows(docs, _marked(docs, table_bytes).where("not kept"))

@@ -13,7 +13,8 @@ one node, however many documents have them.
 
 Null and empty texts have fingerprint zero and are linked like any other. Rows with a
 null ``doc_id`` get a fingerprint but link nothing, and join the component of equal
-fingerprints.
+fingerprints. Where copies are dropped, one of several rows with the same ``doc_id`` and
+text stays.
 """
 
 from __future__ import annotations
@@ -207,6 +208,6 @@ def _with_components(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
     """One document of each component, the one with the smallest id, with all its columns.
 
-    Where an id is repeated with different texts, each of its rows is judged on its own.
+    Where an id is repeated with different texts, each of them is judged on its own.
     """
     return without_rows(docs, _with_components(docs, shingle, bits).where("not doc_id <=> component_id"))

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from govlens.session import staged
+
 SLICE_BYTES = 4 << 20
 KNOWN_WORDS = 1_000_000
 
@@ -88,10 +90,21 @@ def text_key() -> Column:
 
 
 def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``gone`` does not list by ``doc_id`` and ``text_key``."""
-    listed = gone.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_gone_id")) & (text_key() == F.col("_gone_key"))
-    return docs.join(listed, same, "left_anti")
+    """The rows of ``docs`` that ``gone`` does not list by ``doc_id`` and ``text_key``.
+
+    Of the rows left that share both id and text, one stays.
+    """
+    keys = ["_gone_id", "_gone_key"]
+    same = F.col("doc_id").eqNullSafe(F.col(keys[0])) & (text_key() == F.col(keys[1]))
+    listed = gone.select(F.col("doc_id").alias(keys[0]), F.col("text_key").alias(keys[1])).distinct()
+    repeated = staged(docs.groupBy(F.col("doc_id").alias(keys[0]), text_key().alias(keys[1])).count()
+                      .where("count > 1").drop("count"), "repeated_rows")
+    if repeated.isEmpty():
+        return docs.join(listed, same, "left_anti")
+    single = docs.join(listed.unionByName(repeated), same, "left_anti")
+    several = docs.join(repeated, same).join(listed.withColumnsRenamed({k: k + "s" for k in keys}), F.col(
+        keys[0]).eqNullSafe(F.col(keys[0] + "s")) & (F.col(keys[1]) == F.col(keys[1] + "s")), "left_anti")
+    return single.unionByName(several.dropDuplicates(keys).drop(*keys))
 
 
 class WordHashes(dict):

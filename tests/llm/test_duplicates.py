@@ -104,9 +104,10 @@ def test_links_of_large_sets_lose_no_connection(spark):
 def test_repeated_and_null_ids_lose_no_text(spark):
     other, third = prose(101, 40), prose(102, 40)
     rows = [(1, prose(100, 40)), (5, prose(100, 40)), (5, other), (None, other), (None, third)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for kept in (drop_duplicates(docs), drop_near_duplicates(docs)):
-        assert {tuple(r) for r in kept.collect()} == {rows[0], rows[2], rows[4]}
+    for given in (rows, rows * 3):  # of repeated rows one stays
+        docs = spark.createDataFrame(given, "doc_id long, text string")
+        for kept in (drop_duplicates(docs), drop_near_duplicates(docs)):
+            assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[4]], key=str)
 
 
 def test_fingerprint_of_few_words():

@@ -28,6 +28,13 @@ def test_tree_encoding_equals_the_library():
         assert encoder.encode(texts) == expected
 
 
+def test_a_very_long_word_is_encoded_in_parts():
+    library, pick = Tokenizer.from_file(bpe.default_tokenizer()), random.Random(5)
+    text = "".join(pick.choice("etaoinshrdlu") for _ in range(200_000))
+    expected = np.array(library.encode(f"{text} x {text}", add_special_tokens=False).ids, "<u4").tobytes()
+    assert bpe.TreeEncoder(library).encode([f"{text} x {text}"]) == [expected]
+
+
 def test_tokens_of_odd_documents(docs, texts, no_docs):
     library = Tokenizer.from_file(bpe.default_tokenizer())
     for row in bpe.encode_and_decode(docs, bpe.default_tokenizer()).collect():
@@ -64,12 +71,62 @@ def test_packed_pieces(docs, texts, no_docs):
     assert packing.pack_documents(no_docs, packing.default_tokenizer()).count() == 0
 
 
-def test_evolution_beats_or_equals_best_fit():
-    sizes = -np.sort(-np.random.default_rng(2).integers(300, 700, 400))
-    packed, rooms = [0] * len(sizes), []
-    packing.best_fit(list(range(len(sizes))), sizes.tolist(), packed, rooms, 1024)
-    best = packing.evolve(sizes, [], seed=1)
-    assert best.max() + 1 <= len(rooms) and np.bincount(best, sizes).max() <= 1024
+def _best_fit_count(sizes, length):
+    rooms = []
+    packing.best_fit(list(range(len(sizes))), sizes.tolist(), [0] * len(sizes), rooms, length)
+    return len(rooms)
+
+
+def test_evolution_beats_best_fit_where_three_documents_fill_a_sequence():
+    pick = np.random.default_rng(2)
+    for count in (20, 100, 700):
+        large = pick.integers(380, 490, count)
+        middle = pick.integers(250, (1024 - large) // 2 + 1)
+        sizes = -np.sort(-np.concatenate([large, middle, 1024 - large - middle]))
+        best = packing.evolve(sizes, [], seed=1)
+        assert count <= best.max() + 1 < _best_fit_count(sizes, 1024)
+        assert np.bincount(best, sizes).max() <= 1024 and len(best) == len(sizes)
+
+
+def _fewest(sizes, length):
+    """The fewest sequences, by trying every place for every document."""
+    fewest = len(sizes)
+
+    def place(rest, rooms):
+        nonlocal fewest
+        if len(rooms) >= fewest:
+            return
+        if not len(rest):
+            fewest = len(rooms)
+            return
+        for k in range(len(rooms)):
+            if rooms[k] >= rest[0]:
+                place(rest[1:], rooms[:k] + [rooms[k] - rest[0]] + rooms[k + 1:])
+        place(rest[1:], [*rooms, length - rest[0]])
+
+    place(sizes, [])
+    return fewest
+
+
+def test_evolution_equals_exhaustive_search_on_small_pools():
+    pick, better = np.random.default_rng(9), 0
+    for seed in range(40):
+        sizes = -np.sort(-pick.integers(15, 60, 10))
+        fewest = _fewest(sizes.tolist(), 100)
+        assert packing.evolve(sizes, [], seed, length=100).max() + 1 == fewest
+        better += _best_fit_count(sizes, 100) > fewest
+    assert better
+
+
+def test_very_long_white_space_is_packed(spark):
+    library = Tokenizer.from_file(packing.default_tokenizer())
+    texts = {1: "a" + " " * 2_000_000 + "b", 2: "\n" * 2_000_000, 3: "\u3000" * 1_100_000 + "c <|endoftext|>"}
+    rows = packing.pack_documents(spark.createDataFrame([*texts.items()], "doc_id long, text string"), packing.default_tokenizer()).collect()
+    for i, text in texts.items():
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        pieces = sorted((r.piece, r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == i)
+        assert sum(p[2] for p in pieces) == len(ids)
+        assert all(zlib.crc32(ids[start:start + length].tobytes()) == crc for _, start, length, crc in pieces)
 
 
 def test_shards(docs, texts, no_docs):
