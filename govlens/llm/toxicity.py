@@ -2,11 +2,14 @@
 
 Features are the distinct words, word pairs and pairs with one word skipped of a
 text, hashed to 24 bits. Per-coordinate learning rates and an L1 penalty leave a few
-hundred non-zero weights, which are small enough to send to every task.
+hundred non-zero weights, which are small enough to send to every task. The penalty grows
+with the square root of the labelled texts, as chance does in their summed gradients.
 
 An empty or null text gets the score of the bias alone. Without labelled rows of both
 classes the model has no weights and scores every text with the share of toxic labels
-(0 if there are none), so nothing is rejected by mistake.
+(0 if there are none), so nothing is rejected by mistake. Repeated rows get equal scores,
+and a label that is repeated for an id counts once, as toxic if any of its rows says so.
+Input columns with the name of a new one are replaced.
 """
 
 from __future__ import annotations
@@ -24,7 +27,6 @@ from govlens.llm.texts import (WordHashes, bounded_sample, folded, held_out, kee
 
 HASH_BITS = 24
 TRAINING_ROWS = 10_000
-MIN_TEXTS = 4  # rarer features say little about other texts
 _PAIR, _SKIP, _SECOND = (np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -50,44 +52,36 @@ def features_of(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.
 
 
 def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, *, alpha: float = 2.0, beta: float = 1.0,
-             l1: float = 24.0, l2: float = 1.0, positive: float = 3.0,
-             epochs: int = 6, seed: int = 7) -> ToxicityModel:
-    """Train on one array of distinct feature numbers for each labelled text.
+             l1: float = 0.24, l2: float = 1.0, positive: float = 3.0,
+             epochs: int = 6, seed: int = 7, size: int = 1 << HASH_BITS) -> ToxicityModel:
+    """Train on one array of distinct feature numbers below ``size`` for each labelled text.
 
-    Toxic texts are rare, so each counts ``positive`` times.
+    Toxic texts are rare, so each counts ``positive`` times. ``l1`` is the penalty for one
+    text; that for n texts is the square root of n times as high.
     """
     rate = float(labels.mean()) if len(labels) else 0.0
     if rate in (0.0, 1.0):
         bias = float(np.log((rate + 1e-6) / (1 - rate + 1e-6)))
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), bias)
-    # In sorted order, a feature of MIN_TEXTS texts equals the one MIN_TEXTS - 1 places before.
-    every, further = np.sort(np.concatenate(rows)), MIN_TEXTS - 1
-    names = np.unique(every[further:][every[further:] == every[:-further]])
-    del every
-    padded = np.append(names, -1)
-    places = []
-    for features in rows:
-        at = np.searchsorted(names, features)
-        places.append(np.append(at[padded[at] == features], len(names)))
-    z, n = np.zeros(len(names) + 1), np.zeros(len(names) + 1)  # the last is the bias
+    penalty = l1 * len(rows) ** 0.5
+    z, n = np.zeros(size + 1, np.float32), np.zeros(size + 1, np.float32)  # the last is the bias
 
     def weights(i: np.ndarray) -> np.ndarray:
-        w = np.sign(z[i]) * l1 - z[i]
-        w[(np.abs(z[i]) <= l1) & (i < len(names))] = 0.0
+        w = np.sign(z[i]) * penalty - z[i]
+        w[(np.abs(z[i]) <= penalty) & (i < size)] = 0.0
         return w / ((beta + np.sqrt(n[i])) / alpha + l2)
 
     order = np.random.default_rng(seed)
     for _ in range(epochs):
         for k in order.permutation(len(rows)):
-            i = places[k]
+            i = np.append(rows[k], size)
             w = weights(i)
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[k]
             g *= positive if labels[k] else 1.0
             z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / alpha * w
             n[i] += g * g
-    w = weights(np.arange(len(names) + 1))
-    kept = np.flatnonzero(w[:-1])
-    return ToxicityModel(names[kept].astype(np.int64), w[kept].astype(np.float32), float(w[-1]))
+    used = np.flatnonzero(np.abs(z[:-1]) > penalty)
+    return ToxicityModel(used, weights(used).astype(np.float32), float(weights(np.array([size]))[0]))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
