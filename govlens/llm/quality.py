@@ -26,8 +26,8 @@ from govlens.llm.texts import (WordHashes, bounded_sample, held_out, keep_rows,
 BUCKET_BITS = 16
 TRUSTED_ROWS = 20_000
 MIN_RATIO = -0.12
-PRIOR_NGRAMS = 300_000
-PRIOR_SHARE = 0.02
+#: N-grams that each bucket is taken to have, beyond those counted, in its share of the corpus.
+PRIOR_NGRAMS = 10
 WINDOW = 8
 _SPACES, _SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 _MIX, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -78,12 +78,10 @@ def corpus_ratio(docs: DataFrame, labels: DataFrame, trusted_rows: int = TRUSTED
         counts[side, table["bucket"].to_numpy()] = table[name].to_numpy()
     if not counts[1].any():
         return np.zeros(1 << BUCKET_BITS, np.float32)
-    # The corpus itself is the prior of the target, so ratios stay near 1 where the target
-    # tells little: in rare buckets, and everywhere while few texts are trusted.
-    share = counts[0] / counts[0].sum()
-    prior = PRIOR_NGRAMS + PRIOR_SHARE * counts[1].sum()
-    target = (counts[1] + prior * share) / (counts[1].sum() + prior)
-    return np.log(np.divide(target, share, out=np.ones_like(share), where=share > 0)).astype(np.float32)
+    # What is expected of a bucket if trusted texts were like the corpus. Few n-grams more on
+    # both sides leave rare buckets near 1, while frequent ones tell also in few texts.
+    expected = counts[0] * (counts[1].sum() / counts[0].sum())
+    return np.log((counts[1] + PRIOR_NGRAMS) / (expected + PRIOR_NGRAMS)).astype(np.float32)
 
 
 def repeated_words(words: np.ndarray, doc: np.ndarray, texts: int) -> np.ndarray:
