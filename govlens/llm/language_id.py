@@ -7,7 +7,8 @@ the one with the highest mean log probability over all its windows, weighted by
 bytes; ties go to the first in alphabetical order.
 
 Texts that are null or hold no letter get the language ``und`` and score 0, as do all
-texts when there is nothing to learn from.
+texts when there is nothing to learn from. Repeated rows get equal results. An empty table
+gives an empty result. Input columns with the name of a new one are replaced.
 """
 
 from __future__ import annotations
@@ -29,8 +30,7 @@ WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDING = 8
-TRAINING_ROWS = 6_000
-WINDOWS_PER_TEXT = 3
+TRAINING_ROWS = 3_000
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -56,7 +56,7 @@ def windows_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(padded, np.uint8).reshape(-1, WINDOW), np.repeat(np.arange(len(texts)), counts), sizes
 
 
-def train_network(windows: np.ndarray, labels: np.ndarray, languages: list[str], *, epochs: int = 4,
+def train_network(windows: np.ndarray, labels: np.ndarray, languages: list[str], *, epochs: int = 1,
                   batch: int = 64, rate: float = 0.01, seed: int = 5) -> LanguageModel:
     """Fit the network with Adam on windows and language numbers; rare languages weigh more."""
     random = np.random.default_rng(seed)
@@ -142,8 +142,8 @@ def network(model: LanguageModel) -> Callable[[np.ndarray], np.ndarray]:
 def train_language_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel | None:
     """Learn the languages named in ``lang`` from at most ``rows`` texts outside the held-out fifth.
 
-    Up to three windows at random places of each sampled text are used. The sampled
-    ids are few enough to broadcast. Returns None if fewer than two languages are known.
+    All windows of the sampled texts are used. The sampled ids are few enough to
+    broadcast. Returns None if fewer than two languages are known.
     """
     known = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id")
     sample = bounded_sample(known, "doc_id", rows).distinct()
@@ -152,19 +152,18 @@ def train_language_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> Language
 
     def cut(batches):
         for batch in batches:
-            for doc_id, text, lang in zip(batch["doc_id"], batch["text"].fillna(""), batch["lang"], strict=True):
-                data = text.lower().encode()
-                random = np.random.default_rng(abs(int(doc_id)))
-                starts = random.integers(0, max(1, len(data) - WINDOW), WINDOWS_PER_TEXT if len(data) > WINDOW else 1)
+            for text, lang in zip(batch["text"].fillna(""), batch["lang"], strict=True):
                 if _LETTER.search(text):
-                    yield pd.DataFrame({"lang": lang, "part": [data[s:s + WINDOW].ljust(WINDOW, b"\0") for s in starts]})
+                    windows, _, _ = windows_of([text.lower().encode()])
+                    yield pd.DataFrame({"lang": [lang], "windows": [windows.tobytes()]})
 
-    found = texts.mapInPandas(cut, "lang string, part binary").toPandas().sort_values(["lang", "part"])
+    found = texts.mapInPandas(cut, "lang string, windows binary").toPandas().sort_values(["lang", "windows"])
     languages = sorted(found["lang"].unique())
     if len(languages) < 2:
         return None
-    windows = np.frombuffer(b"".join(map(bytes, found["part"])), np.uint8).reshape(-1, WINDOW)
-    return train_network(windows, np.searchsorted(languages, found["lang"]), languages)
+    counts = [len(w) // WINDOW for w in found["windows"]]
+    windows = np.frombuffer(b"".join(found["windows"]), np.uint8).reshape(-1, WINDOW)
+    return train_network(windows, np.repeat(np.searchsorted(languages, found["lang"]), counts), languages)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
