@@ -8,7 +8,9 @@ span. Numbers in a notice (versions) must agree exactly.
 
 Texts are compared as words: A-Z in lower case, ASCII punctuation as a word break.
 Null and empty texts have no words and no notices. Overlapping matches of different
-notices are all reported; one place gives one match for each notice.
+notices are all reported; one place gives one match for each notice. Repeated rows get
+equal results. An empty table gives an empty result. Input columns with the name of a new
+one are replaced.
 """
 
 from __future__ import annotations

@@ -31,9 +31,9 @@ def texts() -> dict[int, str | None]:
 
 @pytest.fixture(scope="session")
 def docs(spark, texts):
-    """The documents with columns whose names clash with those that operators add."""
+    """The documents with columns whose names clash, also in other cases, with those that operators add."""
     rows = [(i, t, "en", 0.5, "kept") for i, t in texts.items()]
-    return spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, kept string").repartition(3)
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, Score double, kept string").repartition(3)
 
 
 @pytest.fixture(scope="session")

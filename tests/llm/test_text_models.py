@@ -91,15 +91,105 @@ def test_quality_counts(docs, texts, no_docs):
     assert quality.apply_quality_rules(no_docs, np.zeros(1 << 16, np.float32)).count() == 0
 
 
-def test_quality_ratio_rejects_junk(labelled, monkeypatch, no_docs):
-    monkeypatch.setattr(quality, "PRIOR_NGRAMS", 100)
+def test_quality_ratio_rejects_junk(labelled, no_docs):
     ratio = quality.corpus_ratio(*labelled)
     good = {r.doc_id: r.quality for r in labelled[1].collect()}
-    kept = {r.doc_id for r in quality.keep_good(labelled[0], ratio, min_ratio=-1.0).collect()}
+    kept = {r.doc_id for r in quality.keep_good(labelled[0], ratio).collect()}
     assert np.mean([(i in kept) == bool(q) for i, q in good.items() if _held_out(i)]) > 0.97
     assert not quality.corpus_ratio(no_docs, labelled[1]).any()
 
 
+def test_quality_ratio_equals_plain_counts(labelled):
+    texts = {r.doc_id: r.text for r in labelled[0].collect()}
+    good = {r.doc_id for r in labelled[1].collect() if r.quality == 1 and not _held_out(r.doc_id)}
+
+    def ngrams(text):
+        words = text.split()
+        return words + list(zip(words, words[1:], strict=False))
+
+    corpus, target = Counter(), Counter()
+    for i, text in texts.items():
+        corpus.update(ngrams(text))
+        target.update(ngrams(text) if i in good else ())
+    share = target.total() / corpus.total()
+    logs = {g: np.log((target[g] + quality.PRIOR_NGRAMS) / (n * share + quality.PRIOR_NGRAMS)) for g, n in corpus.items()}
+    means = {i: np.mean([logs[g] for g in ngrams(t)]) for i, t in texts.items()}
+    got = {r.doc_id: r.ratio for r in quality.apply_quality_rules(labelled[0], quality.corpus_ratio(*labelled)).collect()}
+    # Some n-grams share a bucket, which moves a mean a little.
+    assert np.abs([got[i] - means[i] for i in means]).mean() < 0.005
+
+
+def test_ftrl_equals_updates_one_by_one():
+    pick = np.random.default_rng(8)
+    labels = (pick.random(80) < 0.3).astype(float)
+    rows = [np.flatnonzero(pick.random(40) < np.where(np.arange(40) < 6, 0.1 + 0.7 * y, 0.2)) for y in labels]
+    z, n, penalty = np.zeros(41), np.zeros(41), 0.24 * 80 ** 0.5
+
+    def weight(i):
+        if abs(z[i]) <= penalty and i < 40:
+            return 0.0
+        return (np.sign(z[i]) * penalty - z[i]) / ((1 + n[i] ** 0.5) / 2 + 1)
+
+    order = np.random.default_rng(7)
+    for _ in range(6):
+        for k in order.permutation(80):
+            used = [*rows[k], 40]
+            w = [weight(i) for i in used]
+            g = (1 / (1 + np.exp(-sum(w))) - labels[k]) * (3 if labels[k] else 1)
+            for i, before in zip(used, w, strict=True):
+                z[i] += g - ((n[i] + g * g) ** 0.5 - n[i] ** 0.5) / 2 * before
+                n[i] += g * g
+    expected = {i: weight(i) for i in range(40) if weight(i)}
+    model = toxicity.fit_ftrl(rows, labels, size=40)
+    assert 0 < len(expected) < 40 and model.features.tolist() == list(expected)
+    np.testing.assert_allclose(model.weights, list(expected.values()), atol=1e-3)
+    assert model.bias == pytest.approx(weight(40), abs=1e-3)
+
+
+def test_toxicity_learns_from_few_labels(labelled):
+    few = labelled[1].where("doc_id < 150")
+    model = toxicity.train_toxicity(labelled[0], few)
+    truth = {r.doc_id: r.toxic for r in labelled[1].collect()}
+    scored = [r for r in toxicity.score_toxicity(labelled[0], model).collect() if r.doc_id >= 150]
+    assert np.mean([r.predicted for r in scored if truth[r.doc_id]]) > 0.8 > 0.1 > np.mean(
+        [r.predicted for r in scored if not truth[r.doc_id]])
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_fuzzy_notices_equal_trying_every_span(spark):
+    pick, rows = random.Random(12), []
+    for n in range(120):
+        phrase = list(pick.choice(list(license_notices.NOTICES)))
+        for _ in range(pick.randint(0, 5)):  # letters changed, dropped or doubled for the test
+            at = pick.randrange(len(phrase))
+            phrase[at:at + 1] = pick.choice([[], [pick.choice("abc e")], [phrase[at]] * 2])
+        rows.append((n, f"{prose(n, 4)} {''.join(phrase)} {prose(n + 500, 4)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.notices for r in license_notices.find_notices(docs).collect()}
+    near = 0
+    for i, text in rows:
+        words = license_notices.folded(text.encode()).decode().split()
+        expected = set()
+        for phrase, label in license_notices.NOTICES.items():
+            size, numbers = len(phrase.split()), [w for w in phrase.split() if w.isdigit()]
+            spans = [words[a:b] for a in range(len(words)) for b in range(a + 1, min(len(words), a + size + 4) + 1)]
+            if any([w for w in s if w.isdigit()] == numbers and abs(len(" ".join(s)) - len(phrase)) <= 3
+                   and _edits(" ".join(s), phrase) <= min(3, len(phrase) // 10) for s in spans):
+                expected.add(label)
+        assert {m.label for m in got[i]} == expected, text
+        assert all(_edits(m.found, m.phrase) == m.edits for m in got[i])
+        near += any(m.edits for m in got[i])
+    assert near > 20
+
+
 def test_license_notices(docs, no_docs):
     got = {r.doc_id: r.notices for r in license_notices.find_notices(docs).collect()}
     assert [(m.label, m.first_word, m.edits) for m in got[17]] == [("mit", 0, 0), ("mit", 4, 0), ("mit", 8, 0)]
