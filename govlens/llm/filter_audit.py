@@ -81,13 +81,14 @@ def document_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
         docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part")), start,
         T.StructType([T.StructField("failed", T.IntegerType()), T.StructField("digest", T.BinaryType())])).drop("text"),
         "filter_checks")
-    copied = checked.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    later = F.col("first_id").isNotNull() & (F.col("doc_id").isNull() | (F.col("doc_id") > F.col("first_id")))
+    # Rows meet the first row of their text by id, which spreads the copies of one text.
+    first = checked.groupBy(F.col("digest").alias("_text")).agg(F.min("doc_id").alias("_first"), F.lit(True).alias("is_first"))
+    same = F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("digest") == F.col("_text"))
     marked = labels.groupBy("doc_id").agg(*[F.max(F.coalesce(F.col(source) == 1, F.lit(False))).alias(name)
                                             for source, name in (("quality", "good"), ("toxic", "toxic"))])
-    failed = F.col("failed") + F.when(later, COPY).otherwise(0)
+    failed = F.col("failed") + F.when(F.col("is_first"), 0).otherwise(COPY)
     word = F.element_at(F.array(*[F.lit(int(w)) for w in survival_words()]), failed + 1)
-    return (checked.join(copied, "digest", "left").select("doc_id", "part", word.cast("long").alias("word"))
+    return (checked.join(first, same, "left").select("doc_id", "part", word.cast("long").alias("word"))
             .join(marked, "doc_id", "left")
             .select("doc_id", "part", "word", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")]))
 
