@@ -1,11 +1,11 @@
-"""Learn reviewed target labels from site features and predict them for other sites.
-
-Features are built with DataFrame aggregations (one row per site) and Spark ML
-transformers: hashed name tokens (no vocabulary is collected), per-type sums of
-positive finding counts, link counts by type, guests, the anonymous flag and the
-site's current tier. A multinomial logistic regression is trained on the sites with
-an applied review, with its regularisation chosen by cross-validation; every
-cleaned site gets a predicted label and its probability.
+"""Learn the labels that reviewers gave sites, and predict them for sites without a review.
+
+Reviewers went by a site's name, its findings and its links. Features are built with
+DataFrame aggregations (one row per site) and Spark ML transformers: the words of the name
+and each two neighbouring ones, hashed into a fixed-width vector; sums of finding counts,
+per type and in all; links by type, guests, the anonymous flag and the site's current tier.
+A multinomial logistic regression learns from the sites with a valid review. Its
+regularisation is the one that does best on a quarter of them.
 """
 
 from __future__ import annotations
@@ -15,67 +15,58 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from govlens.functions import tier_rank
+from govlens.functions import rank_tier, tier_rank
 from govlens.operators.detections import dedup_findings
-from govlens.operators.labeling import latest_reviews
+from govlens.operators.labeling import valid_reviews
 from govlens.operators.sharing import link_counts
 from govlens.session import staged
 
 DETECTION_TYPES = ("SIN", "PII_bundle", "CreditCard", "BudgetPattern", "APIKey_Secret",
                    "Privileged_keyword", "Audit_finding", "Security_sensitive")
-
-
-def _safe(name: str) -> str:
-    return "f_" + "".join(ch if ch.isalnum() else "_" for ch in name.lower())
+NAME_FEATURES = 1 << 12
+LINK_COUNTS = ["anonymous_links", "company_links", "specific_links", "external_domains"]
 
 
 def site_features(sites: DataFrame, detections: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per cleaned site with the model's raw feature columns."""
+    """One row per site id with the model's raw feature columns.
+
+    Of an id that is listed repeatedly, the row with the highest label counts, then the
+    last in the order of names, guests and flags.
+    """
     positive = dedup_findings(detections).filter(F.col("match_count_clean") > 0)
-    per_type = positive.groupBy("site_id").agg(*[
-        F.sum(F.when(F.col("detection_type") == t, F.col("match_count_clean")).otherwise(0))
-        .alias(_safe(t)) for t in DETECTION_TYPES])
-    counts = link_counts(links).select("site_id", "anonymous_links", "company_links",
-                                       "specific_links", "external_domains")
-    base = sites.select("site_id", "site_name", "new_label", "external_guests",
-                        "has_anonymous_links").dropDuplicates(["site_id"])
-    joined = base.join(per_type, "site_id", "left").join(counts, "site_id", "left")
-    numeric = [_safe(t) for t in DETECTION_TYPES] + [
-        "anonymous_links", "company_links", "specific_links", "external_domains"]
-    out = joined
-    for c in numeric:
-        out = out.withColumn(c, F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double")))
+    per_type = positive.groupBy("site_id").agg(
+        *[F.sum(F.when(F.col("detection_type") == t, F.col("match_count_clean"))).alias(f"f_{t}") for t in DETECTION_TYPES],
+        F.sum("match_count_clean").alias("f_all"))
+    base = (sites.groupBy("site_id").agg(F.max(F.struct(
+        tier_rank("new_label").alias("rank"), "site_name", "external_guests", "has_anonymous_links", "new_label")).alias("row"))
+            .select("site_id", "row.*"))
+    joined = base.join(per_type, "site_id", "left").join(link_counts(links), "site_id", "left")
+    numeric = [*(c for c in per_type.columns if c != "site_id"), *LINK_COUNTS, "external_guests"]
     flag = F.lower(F.coalesce(F.col("has_anonymous_links"), F.lit("")))
-    rank = tier_rank("new_label").cast("double")
-    return out.select(
-        "site_id", "new_label", F.coalesce("site_name", F.lit("")).alias("name_text"), *numeric,
-        F.log1p(F.coalesce("external_guests", F.lit(0)).cast("double")).alias("guests"),
+    return joined.select(
+        "site_id", "new_label", F.coalesce("site_name", F.lit("")).alias("name_text"),
+        *[F.log1p(F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(0)).cast("double")).alias(c) for c in numeric],
+        *[(F.coalesce(F.col(c), F.lit(0)) > 0).cast("double").alias(f"any_{c}") for c in LINK_COUNTS],
         flag.isin("yes", "y").cast("double").alias("anonymous_flag"),
-        *[(rank == float(r)).cast("double").alias(f"tier_{r}") for r in range(5)])
-
-
-def _feature_columns(features: DataFrame) -> list[str]:
-    return [c for c in features.columns
-            if c not in ("site_id", "new_label", "name_text", "target_label")]
+        *[(F.col("rank") == r).cast("double").alias(f"tier_{r}") for r in range(5)])
 
 
 def feature_pipeline(features: DataFrame) -> PipelineModel:
-    """Name tokens hashed into a fixed-width vector, assembled with the numeric columns.
-
-    Only stateless transformers, so fitting reads no data.
-    """
-    tokens = RegexTokenizer(inputCol="name_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+",
-                            toLowercase=True)
-    hashed = HashingTF(inputCol="_tokens", outputCol="_name_tf", numFeatures=1 << 12)
-    assembled = VectorAssembler(inputCols=["_name_tf"] + _feature_columns(features),
-                                outputCol="features")
-    return Pipeline(stages=[tokens, hashed, assembled]).fit(features)
+    """The vector of each feature row. Only stateless transformers, so fitting reads no data."""
+    numeric = [c for c in features.columns if c not in ("site_id", "new_label", "name_text", "target_label")]
+    return Pipeline(stages=[
+        RegexTokenizer(inputCol="name_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+        NGram(n=2, inputCol="_words", outputCol="_pairs"),
+        HashingTF(inputCol="_words", outputCol="_word_tf", numFeatures=NAME_FEATURES, binary=True),
+        HashingTF(inputCol="_pairs", outputCol="_pair_tf", numFeatures=NAME_FEATURES, binary=True),
+        VectorAssembler(inputCols=["_word_tf", "_pair_tf", *numeric], outputCol="features"),
+    ]).fit(features)
 
 
 @dataclass
@@ -85,51 +76,46 @@ class LabelModel:
     classifier: LogisticRegressionModel
 
 
-def training_rows(features: DataFrame, targets: DataFrame) -> DataFrame:
-    """Feature rows of sites with an applied review, with that review's label."""
-    reviews = latest_reviews(targets).select("site_id", "target_label")
-    return features.join(reviews, "site_id")
+def review_labels(reviews: DataFrame) -> DataFrame:
+    """The valid label that each site got last; of labels of one time the highest."""
+    last = F.max(F.struct("reviewed_at", tier_rank("target_label").alias("rank")))["rank"]
+    return valid_reviews(reviews).groupBy("site_id").agg(rank_tier(last).alias("target_label"))
+
+
+def training_rows(features: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Feature rows of sites with a valid review, with the latest one's label."""
+    return features.join(review_labels(reviews), "site_id")
 
 
-def fit_label_model(training: DataFrame, reg_params=(0.01, 0.1, 1.0, 3.0, 10.0),
-                    folds: int = 3, max_iter: int = 100) -> LabelModel:
-    """Fit a multinomial logistic regression on rows with a ``target_label``.
+def fit_label_model(training: DataFrame, reg_params=(0.001, 0.01, 0.1), max_iter: int = 40) -> LabelModel:
+    """Fit the regression on rows with a ``target_label``.
 
-    The regularisation strength is chosen by ``folds``-fold cross-validation on
-    accuracy, so a weak signal falls back towards the label prior instead of
-    over-fitting the hashed name tokens.
+    The vectors are written once, so the fits read neither exports nor names again.
     """
     prep = feature_pipeline(training)
-    indexer = StringIndexer(inputCol="target_label", outputCol="label").fit(training)
-    rows = indexer.transform(prep.transform(training)).select("features", "label")
-    estimator = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                                   family="multinomial")
-    grid = ParamGridBuilder().addGrid(estimator.regParam, list(reg_params)).build()
-    search = CrossValidator(estimator=estimator, estimatorParamMaps=grid,
-                            evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                            numFolds=folds, seed=7, parallelism=2)
-    best = search.fit(rows).bestModel
-    return LabelModel(prep, list(indexer.labels), best)
+    vectors = staged(prep.transform(training).select("features", "target_label"), "label_vectors")
+    indexer = StringIndexer(inputCol="target_label", outputCol="label").fit(vectors)
+    rows = indexer.transform(vectors).select("features", "label")
+    estimator = LogisticRegression(maxIter=max_iter, family="multinomial")
+    search = TrainValidationSplit(
+        estimator=estimator, estimatorParamMaps=ParamGridBuilder().addGrid(estimator.regParam, list(reg_params)).build(),
+        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"), trainRatio=0.75, seed=7, parallelism=len(reg_params))
+    return LabelModel(prep, list(indexer.labels), search.fit(rows).bestModel)
 
 
 def predict_labels(model: LabelModel, features: DataFrame) -> DataFrame:
     """(site_id, new_label, predicted_label, confidence) for every feature row."""
     scored = model.classifier.transform(model.features.transform(features))
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_label",
-                             labels=model.labels)
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=model.labels)
     return to_label.transform(scored).select(
-        "site_id", "new_label", "predicted_label",
-        F.array_max(vector_to_array("probability")).alias("confidence"))
+        "site_id", "new_label", "predicted_label", F.array_max(vector_to_array("probability")).alias("confidence"))
 
 
-def site_label_classifier(sites: DataFrame, detections: DataFrame, links: DataFrame,
-                          targets: DataFrame) -> DataFrame:
-    """Predicted target label for every cleaned site, beside its review if it has one."""
-    # Training, folds and prediction all read this table, so findings are reduced once.
+def site_label_classifier(sites: DataFrame, detections: DataFrame, links: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Predicted label for every cleaned site, beside its review if it has a valid one."""
+    # Training and prediction both read this table, so findings are reduced once.
     features = staged(site_features(sites, detections, links), "site_features")
-    model = fit_label_model(training_rows(features, targets))
-    predicted = predict_labels(model, features)
-    reviews = latest_reviews(targets).select("site_id", "target_label")
-    return predicted.join(reviews, "site_id", "left").select(
+    predicted = predict_labels(fit_label_model(training_rows(features, reviews)), features)
+    return predicted.join(review_labels(reviews), "site_id", "left").select(
         "site_id", "new_label", "predicted_label", "confidence",
         F.col("target_label").isNotNull().alias("reviewed"), "target_label")

@@ -1,4 +1,4 @@
-"""Label prediction job: learn reviewed target labels and predict them for all sites."""
+"""Label prediction job: learn the labels reviewers gave and predict them for all sites."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from govlens.plans.common import cleaned_sites, table
 
 
 def site_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted target label and confidence for every cleaned site, with the applied
+    """Predicted label and confidence for every cleaned site, with the latest valid
     review beside the sites that have one."""
     return classifier.site_label_classifier(cleaned_sites(spark, data_dir),
                                             table(spark, data_dir, "pii_detections"),
                                             table(spark, data_dir, "sharing_links"),
-                                            table(spark, data_dir, "label_targets"))
+                                            table(spark, data_dir, "site_reviews"))

@@ -39,6 +39,7 @@ LABEL_TARGETS = _schema(
     ("site_id", S), ("target_label", S), ("descriptor", S), ("reviewed_by", S),
     ("reviewed_at", TS),
 )
+SITE_REVIEWS = _schema(("site_id", S), ("target_label", S), ("reviewed_by", S), ("reviewed_at", TS))
 SITE_DEPARTMENTS = _schema(("site_id", S), ("department", S))
 ACCESS_GRANTS = _schema(("user_upn", S), ("site_id", S), ("permission", S), ("granted_at", TS))
 OUTPUT_LINEAGE = _schema(("output_id", S), ("source_id", S), ("created_at", TS))
@@ -57,6 +58,7 @@ TABLES = {
     "sharing_links": SHARING_LINKS,
     "doc_texts": DOC_TEXTS,
     "label_targets": LABEL_TARGETS,
+    "site_reviews": SITE_REVIEWS,
     "site_departments": SITE_DEPARTMENTS,
     "access_grants": ACCESS_GRANTS,
     "output_lineage": OUTPUT_LINEAGE,
