@@ -36,6 +36,14 @@ def action_plan(sites: DataFrame, findings: DataFrame, docs: DataFrame, links: D
         scope_of("policy_label").alias("scope"))
 
 
+def with_document_scope(docs: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add to documents that carry their ``document_label`` the ``site_label``, the higher of
+    both as ``effective_label``, and the assistant's ``scope`` there."""
+    return (docs.join(highest_labels(sites).withColumnRenamed("new_label", "site_label"), "site_id", "left")
+            .withColumn("effective_label", rank_tier(F.greatest(tier_rank("document_label"), tier_rank("site_label"))))
+            .withColumn("scope", scope_of("effective_label")))
+
+
 def assistant_document_index(docs: DataFrame, sites: DataFrame, licenses: DataFrame,
                              grants: DataFrame) -> DataFrame:
     """For each document the higher of its own and its site's label, the assistant's scope
@@ -47,10 +55,7 @@ def assistant_document_index(docs: DataFrame, sites: DataFrame, licenses: DataFr
     permitted = (grants.select(norm_key("user_upn").alias("_user"), "site_id").distinct().join(users, "_user")
                  .groupBy("site_id").agg(F.countDistinct("user_upn").alias("_users")))
     labelled = classify_documents(docs).select("doc_id", "site_id", F.col("label").alias("document_label"))
-    joined = (labelled.join(highest_labels(sites).withColumnRenamed("new_label", "site_label"), "site_id", "left")
-              .join(permitted, "site_id", "left")
-              .withColumn("effective_label", rank_tier(F.greatest(tier_rank("document_label"), tier_rank("site_label"))))
-              .withColumn("scope", scope_of("effective_label")))
+    joined = with_document_scope(labelled, sites).join(permitted, "site_id", "left")
     users_there = F.when(F.col("scope") == "conditional", F.coalesce("_users", F.lit(0))).when(
         F.col("scope") == "excluded", 0)
     return joined.select("doc_id", "site_id", "document_label", "site_label", "effective_label", "scope",

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govlens.functions import norm_key
+from govlens.operators.detections import dedup_findings
+from govlens.operators.ordering import with_running_totals
 from govlens.operators.sites import highest_labels
 from govlens.taxonomy import ANY_DOMAIN, NO_DOMAIN, RESTRICTED
 
@@ -47,6 +49,23 @@ def link_revocation_list(links: DataFrame, sites: DataFrame) -> DataFrame:
             .select("site_id", "created_by", "target_external_domain", "new_label", "action"))
 
 
+def link_revocation_plan(links: DataFrame, sites: DataFrame, detections: DataFrame) -> DataFrame:
+    """The sites with anonymous links to revoke, in the order that ends the most exposure soonest.
+
+    A site stays exposed until its last anonymous link is gone, so the sites with the most
+    sensitive matches for each link come first; ties go by site id. Running sums show how
+    many links have to go for how many matches.
+    """
+    revoked = link_revocation_list(links, sites).where("action = 'revoke'").groupBy("site_id", "new_label").agg(
+        F.count("*").alias("links"))
+    found = dedup_findings(detections).where("match_count_clean > 0").groupBy("site_id").agg(
+        F.sum("match_count_clean").alias("matches"))
+    rated = revoked.join(found, "site_id", "left").select("site_id", "new_label", "links", _zero("matches"))
+    # The whole and the broken part of the quotient, so that large numbers are told apart.
+    order = [F.expr("matches div links").desc(), (F.col("matches") % F.col("links") / F.col("links")).desc(), F.col("site_id").asc()]
+    return with_running_totals(rated, order, {"links_so_far": "links", "matches_so_far": "matches"})
+
+
 def link_counts(links: DataFrame) -> DataFrame:
     """Per site id: link counts by exact type, links naming any domain, and distinct
     outside domains (non-empty and not '(any)', compared as stored)."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govlens.functions.dates import STRICT_DATE_FORMATS, iso_date_text
-from govlens.operators import access, detections, licensing, sharing, sites
+from govlens.operators import access, detections, licensing, names, sharing, sites
 from govlens.operators.risk import label_coverage as coverage_of
 from govlens.plans.common import cleaned_licenses, cleaned_sites, table, write_report
 from govlens.plans.sql_parts import (
@@ -109,6 +109,11 @@ def resolve_duplicate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.resolve_duplicate_sites(cleaned_sites(spark, data_dir))
 
 
+def near_equal_site_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites of one owner whose names differ by two edits at most, for a person to confirm."""
+    return names.near_equal_site_names(cleaned_sites(spark, data_dir))
+
+
 def duplicate_site_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.duplicate_site_conflicts(cleaned_sites(spark, data_dir))
 

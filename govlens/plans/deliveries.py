@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from govlens.functions.decoding import with_repaired_text
 from govlens.operators.labeling import classify_documents
 from govlens.operators.risk import exposed_findings
 from govlens.operators.sites import drop_summary_rows, escalate_unlabeled, flag_accessible, map_legacy_labels
@@ -52,3 +53,9 @@ def folder_document_labels(spark: SparkSession, data_dir: str, output_dir: str |
     docs = deliveries.delivered_documents(table(spark, data_dir, "delivered_files"))
     labels = classify_documents(docs).select("folder", "file_name", "label", "descriptor", "assigned_label")
     return write_report(spark, labels, "folder_document_labels", output_dir, "document_labels")
+
+
+def repair_delivered_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every delivered file with its mis-decoded characters repaired, and count the repairs."""
+    files = table(spark, data_dir, "delivered_files").select("path", "content")
+    return write_report(spark, with_repaired_text(files, "content"), "repair_delivered_text", output_dir, "files")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from govlens.operators import golive
+from govlens.functions import document_rule
+from govlens.operators import golive, secrets
 from govlens.operators.labeling import counted_findings
+from govlens.operators.passages import copied_passages
 from govlens.operators.sharing import link_revocation_list
 from govlens.plans.common import cleaned_licenses, cleaned_sites, table, write_report
 from govlens.session import job_output_dir
@@ -57,3 +60,19 @@ def outputs_to_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assistant outputs whose inherited label is too low since a source was raised."""
     return golive.outputs_to_relabel(table(spark, data_dir, "output_lineage"), cleaned_sites(spark, data_dir),
                                      table(spark, data_dir, "label_targets"))
+
+
+def secret_rotation_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every random-looking key in the documents, by its hash, with the places it must be removed from."""
+    docs = table(spark, data_dir, "doc_texts").select(
+        "doc_id", "site_id", "modified_at", document_rule("text")["label"].alias("document_label"),
+        secrets.key_hashes(F.col("text")).alias("keys")).where(F.size("keys") > 0)
+    return secrets.secret_rotation_list(golive.with_document_scope(docs, cleaned_sites(spark, data_dir)))
+
+
+def copied_protected_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents open to the assistant that repeat passages of protected documents."""
+    docs = table(spark, data_dir, "doc_texts").select(
+        "doc_id", "site_id", "text", document_rule("text")["label"].alias("document_label"))
+    scoped = golive.with_document_scope(docs, cleaned_sites(spark, data_dir))
+    return copied_passages(scoped.where("scope = 'open'"), scoped.where("scope != 'open'"))

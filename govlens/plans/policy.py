@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from govlens.functions import scope_of
 from govlens.operators import labeling, lineage, sharing
@@ -17,6 +16,7 @@ from govlens.plans.common import cleaned_sites, table
 from govlens.plans.sql_parts import CLEAN_SITES, clean_count, rank, strip, tier, with_ctes
 from govlens.session import lasting_output_dir
 from govlens.sources import read_written, write_table
+from govlens.sources.sinks import numbered_folders
 from govlens.taxonomy import STANDARD_POLICY, STRICT_POLICY, TIER_RANK, LabelPolicy
 
 
@@ -64,33 +64,31 @@ def upsert_site_labels(spark: SparkSession, table_path: str, sites: DataFrame,
                        reviews: DataFrame) -> DataFrame:
     """Merge ``reviews`` into the versioned site label table at ``table_path``.
 
-    The table is a folder of ``version=N`` partitions; each merge reads the latest
-    version (or starts from the sites' own labels), applies the reviews and appends
-    the next version, so a failed merge never damages the version it read. New
-    cleaned sites join with their own label. Re-running with the same reviews
-    writes an identical version.
+    The table is a folder of versions; each merge reads the latest whole one (or starts
+    from the sites' own labels), applies the reviews and writes the next. A version that
+    was not written to its end lacks its marker and is never read, and if nothing changed
+    no version is written. New cleaned sites join with their own label.
     """
-    try:
-        stored = spark.read.parquet(table_path)
-        latest = stored.agg(F.max("version")).first()[0]
-    except AnalysisException:
-        stored, latest = None, None
+    path = table_path.rstrip("/")
+    columns = ["site_id", "new_label", "effective_label", "descriptor", "reviewed_at"]
+    latest = max(numbered_folders(spark, path), default=0)
     base = sites.select("site_id", "new_label")
-    if latest is None:
-        current = labeling.initial_site_labels(base)
-        version = 1
+    if not latest:
+        merged = labeling.merge_reviews(labeling.initial_site_labels(base), reviews)
     else:
+        stored = read_written(spark, f"{path}/version={latest}")
         # Only reviews are kept: a site without one follows its own label. A site id that is
         # listed repeatedly has one review, stored with each of its rows.
-        kept = stored.filter((F.col("version") == latest) & F.col("reviewed_at").isNotNull()).select(
+        kept = stored.where("reviewed_at is not null").select(
             "site_id", "effective_label", "descriptor", "reviewed_at").distinct()
         current = base.join(kept, "site_id", "left").withColumn(
             "effective_label", F.coalesce("effective_label", "new_label"))
-        version = latest + 1
-    merged = labeling.merge_reviews(current, reviews).withColumn("version", F.lit(version))
-    write_table(merged, table_path, mode="append", partition_by=["version"])
-    return (read_written(spark, table_path).filter(F.col("version") == version)
-            .select("site_id", "new_label", "effective_label", "descriptor", "reviewed_at"))
+        merged = labeling.merge_reviews(current, reviews)
+        content = [F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))]
+        if stored.agg(*content).first() == merged.agg(*content).first():
+            return stored.select(*columns)
+    version = max(numbered_folders(spark, path, whole=False), default=0) + 1
+    return read_written(spark, write_table(merged.select(*columns), f"{path}/version={version}"))
 
 
 def reviewed_label_upsert(spark: SparkSession, data_dir: str,

@@ -27,6 +27,12 @@ def link_revocation_list(spark: SparkSession, data_dir: str,
     return write_report(spark, links, "link_revocation_list", output_dir, "revocations")
 
 
+def link_revocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which to revoke anonymous links, with the exposure each step ends."""
+    return sharing.link_revocation_plan(table(spark, data_dir, "sharing_links"), cleaned_sites(spark, data_dir),
+                                        table(spark, data_dir, "pii_detections"))
+
+
 def restricted_external_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharing.restricted_external_sharing(cleaned_sites(spark, data_dir),
                                                table(spark, data_dir, "sharing_links"))
@@ -84,6 +90,20 @@ FROM sharing_links l LEFT JOIN highest_labels s
   ON s.site_id = l.site_id
 WHERE l.link_type = 'anonymous' AND (s.new_label IS NULL OR s.new_label <> 'Public')"""
 
+LINK_REVOCATION_PLAN_SQL = with_ctes(CLEAN_SITES, HIGHEST_LABELS, FINDINGS) + """
+, rated AS (
+  SELECT l.site_id, any_value(s.new_label) AS new_label, count(*) AS links,
+         coalesce(any_value(m.matches), 0) AS matches
+  FROM sharing_links l JOIN highest_labels s ON s.site_id = l.site_id
+  LEFT JOIN (SELECT site_id, CAST(sum(match_count_clean) AS BIGINT) AS matches FROM findings
+             WHERE match_count_clean > 0 GROUP BY site_id) m ON m.site_id = l.site_id
+  WHERE l.link_type = 'anonymous' AND s.new_label IN ('Internal', 'Confidential', 'Restricted')
+  GROUP BY l.site_id
+)
+SELECT row_number() OVER o AS position, site_id, new_label, links, matches,
+       CAST(sum(links) OVER o AS BIGINT) AS links_so_far, CAST(sum(matches) OVER o AS BIGINT) AS matches_so_far
+FROM rated WINDOW o AS (ORDER BY matches / links DESC, site_id ROWS UNBOUNDED PRECEDING)"""
+
 _LINK_COUNTS = """link_counts AS (
   SELECT site_id, count_if(link_type = 'anonymous') AS anonymous_links,
          count_if(link_type = 'company') AS company_links,

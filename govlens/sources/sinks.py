@@ -36,3 +36,15 @@ def write_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet",
 
 def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
+
+
+def numbered_folders(spark: SparkSession, folder: str, whole: bool = True) -> list[int]:
+    """The numbers of the tables ``<name>=<number>`` in a folder, without ``whole`` also of
+    those that were not written to their end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path(folder)):
+        return []
+    names = [f.getPath().getName() for f in files.listStatus(path(folder)) if f.isDirectory()]
+    return [int(n.partition("=")[2]) for n in names if "=" in n
+            and (not whole or files.exists(path(f"{folder}/{n}/_SUCCESS")))]

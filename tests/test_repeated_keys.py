@@ -25,6 +25,15 @@ def test_merging_the_same_reviews_again_changes_nothing(spark, odd_dir, tmp_path
     path = str(tmp_path / "labels")
     merged = [_rows(policy.reviewed_label_upsert(spark, odd_dir, path)) for _ in range(3)]
     assert merged[0] == merged[1] == merged[2]
+    assert [p.name for p in (tmp_path / "labels").iterdir()] == ["version=1"]  # nothing new was written
+    half = tmp_path / "labels/version=2"  # a merge that died half-way left some rows without a marker
+    half.mkdir()
+    spark.range(1).write.parquet(str(half / "rows"))
+    assert _rows(policy.reviewed_label_upsert(spark, odd_dir, path)) == merged[0]
+    some = table(spark, odd_dir, "label_targets").limit(0)
+    assert _rows(policy.upsert_site_labels(spark, path, cleaned_sites(spark, odd_dir).selectExpr(
+        "site_id", "'Restricted' new_label"), some)).total() == merged[0].total()
+    assert (tmp_path / "labels/version=3/_SUCCESS").exists()
     assert merged[0].total() == cleaned_sites(spark, odd_dir).count()
 
 
