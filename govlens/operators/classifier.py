@@ -21,9 +21,9 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from govlens.functions import rank_tier, tier_rank
+from govlens.functions import tier_rank
 from govlens.operators.detections import dedup_findings
-from govlens.operators.labeling import valid_reviews
+from govlens.operators.labeling import review_labels
 from govlens.operators.sharing import link_counts
 from govlens.session import staged
 
@@ -76,12 +76,6 @@ class LabelModel:
     classifier: LogisticRegressionModel
 
 
-def review_labels(reviews: DataFrame) -> DataFrame:
-    """The valid label that each site got last; of labels of one time the highest."""
-    last = F.max(F.struct("reviewed_at", tier_rank("target_label").alias("rank")))["rank"]
-    return valid_reviews(reviews).groupBy("site_id").agg(rank_tier(last).alias("target_label"))
-
-
 def training_rows(features: DataFrame, reviews: DataFrame) -> DataFrame:
     """Feature rows of sites with a valid review, with the latest one's label."""
     return features.join(review_labels(reviews), "site_id")

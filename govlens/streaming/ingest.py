@@ -7,8 +7,9 @@ earlier attempt instead of adding to it; the checkpoint makes sure no batch is
 skipped or run twice on restart. The result table is the merge (a small aggregation)
 of all batch partials, so it does not depend on how input was split into batches.
 Late rows of any age are counted, so no watermark is needed; the partials are already
-reduced by key, so merging them reads far less than the raw input. Only the alerts keep
-streaming state: one row for each finding key.
+reduced by key, so merging them reads far less than the raw input. Once enough batches
+have come in, they are merged into one table, and later reads start from that. Only the
+alerts keep streaming state: one row for each finding key.
 """
 
 from __future__ import annotations
@@ -18,9 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -33,22 +32,26 @@ from govlens import schemas
 from govlens.functions import accessible, clean_match_count
 from govlens.functions.dates import utc_date
 from govlens.operators.sites import highest_labels
+from govlens.sources.sinks import numbered_folders
 
-BATCHES = "batches"
+BATCHES, MERGED = "batches", "merged"
+MERGE_AFTER = 16
 
 
 def detection_stream(spark: SparkSession, source: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The detection export as a stream: a folder of Parquet files or a file pattern."""
-    return _file_stream(spark, source, schemas.PII_DETECTIONS, max_files_per_trigger)
+    return file_stream(spark, source, schemas.PII_DETECTIONS, max_files_per_trigger)
 
 
 def link_stream(spark: SparkSession, source: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    return _file_stream(spark, source, schemas.SHARING_LINKS, max_files_per_trigger)
+    return file_stream(spark, source, schemas.SHARING_LINKS, max_files_per_trigger)
 
 
-def _file_stream(spark, source, schema, max_files_per_trigger):
+def file_stream(spark: SparkSession, source: str, schema: StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """One export as a stream."""
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -64,16 +67,35 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
 
 
-def read_batches(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
-    """All batch partials written so far, with their ``batch_id``; empty if none.
+def read_batches(spark: SparkSession, table_path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The partials of all batches written so far: the last merged table and the batches
+    after it. ``schema`` is the partials' schema; ``before`` leaves out that batch and later
+    ones."""
+    root, upto = table_path.rstrip("/"), merged_upto(spark, table_path)
+    try:
+        later = spark.read.parquet(f"{root}/{BATCHES}").where(
+            (F.col("batch_id") > upto) & (F.col("batch_id") < (1 << 62 if before is None else before))).select(*schema.names)
+    except AnalysisException:  # no batch yet
+        later = spark.createDataFrame([], schema)
+    return later if upto < 0 else later.unionByName(spark.read.schema(schema).parquet(f"{root}/{MERGED}/upto={upto}"))
+
+
+def merged_upto(spark: SparkSession, table_path: str) -> int:
+    """The last batch in the latest merged table that was written to its end; -1 if there is none."""
+    return max(numbered_folders(spark, f"{table_path.rstrip('/')}/{MERGED}"), default=-1)
 
-    ``schema`` is the partial's schema, used when no batch has been written yet.
+
+def merge_batches(spark: SparkSession, table_path: str, schema: StructType,
+                  merge: Callable[[DataFrame], DataFrame], after: int = MERGE_AFTER) -> None:
+    """Write the merged partials as one table once ``after`` batches have come since the last one.
+
+    ``merge`` turns partials into fewer ones of the same columns. Call it only between runs
+    of the stream. A merge that dies half-way is never read, since its marker is missing.
     """
-    try:
-        return spark.read.parquet(f"{table_path.rstrip('/')}/{BATCHES}")
-    except AnalysisException:
-        empty = StructType(list(schema.fields) + [StructField("batch_id", IntegerType())])
-        return spark.createDataFrame([], empty)
+    root, upto = table_path.rstrip("/"), merged_upto(spark, table_path)
+    later = [n for n in numbered_folders(spark, f"{root}/{BATCHES}") if n > upto]
+    if len(later) >= after:
+        merge(read_batches(spark, table_path, schema)).write.mode("overwrite").parquet(f"{root}/{MERGED}/upto={max(later)}")
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -103,12 +125,12 @@ def ingest_detections(spark: SparkSession, source: str, table_path: str, checkpo
     Each batch is reduced to one row per (record key, scan run) with its least
     ``scanned_at``; the table merges those into one row per record key.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(*RECORD_KEYS, "scan_run").agg(
-            F.min("scanned_at").alias("first_scanned_at"))
-        write_batch(partial, table_path, batch_id)
+    def reduced(rows: DataFrame, time: str) -> DataFrame:
+        return rows.groupBy(*RECORD_KEYS, "scan_run").agg(F.min(time).alias("first_scanned_at"))
 
-    run_until_caught_up(detection_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+    run_until_caught_up(detection_stream(spark, source, max_files_per_trigger),
+                        lambda batch, batch_id: write_batch(reduced(batch, "scanned_at"), table_path, batch_id), checkpoint)
+    merge_batches(spark, table_path, _RECORD_PARTIAL, lambda partials: reduced(partials, "first_scanned_at"))
     return detections_table(spark, table_path)
 
 
@@ -135,6 +157,7 @@ def hourly_detection_counts(spark: SparkSession, source: str, table_path: str, c
         write_batch(partial, table_path, batch_id)
 
     run_until_caught_up(detection_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+    merge_batches(spark, table_path, _HOURLY_PARTIAL, _hourly_sums)
     return hourly_counts_table(spark, table_path)
 
 
@@ -144,7 +167,10 @@ _HOURLY_PARTIAL = StructType([
 
 
 def hourly_counts_table(spark: SparkSession, table_path: str) -> DataFrame:
-    partials = read_batches(spark, table_path, _HOURLY_PARTIAL)
+    return _hourly_sums(read_batches(spark, table_path, _HOURLY_PARTIAL))
+
+
+def _hourly_sums(partials: DataFrame) -> DataFrame:
     return partials.groupBy("window_start", "detection_type").agg(
         F.sum("records").alias("records"), F.sum("matches").alias("matches"))
 
@@ -152,6 +178,7 @@ def hourly_counts_table(spark: SparkSession, table_path: str) -> DataFrame:
 # ---------------------------------------------------------------- exposure alerts
 
 ALERT_KEYS = ["site_id", "detection_type", "match_count"]
+ALERTS = "alerts"
 
 
 def exposure_alerts(spark: SparkSession, source: str, sites: DataFrame, table_path: str,
@@ -162,7 +189,8 @@ def exposure_alerts(spark: SparkSession, source: str, sites: DataFrame, table_pa
     positive clean count are reduced per finding key in streaming state, which remembers
     the batch time at which a key first alerted. A batch gets only the keys it touched:
     those that first alerted at its own time are the new alerts, for the others only the
-    first-seen time may have moved. No batch reads what earlier ones wrote, and a replayed
+    first-seen time may have moved. The new alerts go to a table of their own, each once;
+    the times seen are kept beside it. No batch reads what earlier ones wrote, and a replayed
     batch has the same time and the same state, so it marks the same keys. State grows with
     the number of alerting keys; for very many, use Spark's RocksDB state store.
     """
@@ -178,20 +206,27 @@ def exposure_alerts(spark: SparkSession, source: str, sites: DataFrame, table_pa
                      F.min("scanned_at").alias("first_scanned_at"),
                      (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")))
 
-    run_until_caught_up(alerting, lambda batch, batch_id: write_batch(batch, table_path, batch_id), checkpoint)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table_path, batch_id)
+        written = batch.sparkSession.read.parquet(_batch_path(table_path, batch_id))
+        write_batch(written.where("is_new").select(*_ALERT.names), f"{table_path.rstrip('/')}/{ALERTS}", batch_id)
+
+    run_until_caught_up(alerting, handle, checkpoint)
+    merge_batches(spark, table_path, _ALERT, _first_seen)
     return alerts_table(spark, table_path)
 
 
-def _alert_schema() -> StructType:
-    return (StructType().add("site_id", StringType()).add("detection_type", StringType())
-            .add("match_count", StringType()).add("match_count_clean", LongType())
-            .add("new_label", StringType()).add("first_scanned_at", TimestampType())
-            .add("is_new", BooleanType()))
+_ALERT = (StructType().add("site_id", StringType()).add("detection_type", StringType())
+          .add("match_count", StringType()).add("match_count_clean", LongType())
+          .add("new_label", StringType()).add("first_scanned_at", TimestampType()))
 
 
 def alerts_table(spark: SparkSession, table_path: str) -> DataFrame:
     """One row per alerted finding with the least time any of its records was seen."""
-    partials = read_batches(spark, table_path, _alert_schema())
+    return _first_seen(read_batches(spark, table_path, _ALERT))
+
+
+def _first_seen(partials: DataFrame) -> DataFrame:
     return partials.groupBy(*ALERT_KEYS).agg(
         F.first("match_count_clean").alias("match_count_clean"),
         F.min("new_label").alias("new_label"),
@@ -199,8 +234,8 @@ def alerts_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def emitted_alerts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The alerts as raised: one per finding key, in the batch that first saw it."""
-    return read_batches(spark, table_path, _alert_schema()).filter(F.col("is_new"))
+    """The alerts as raised: one per finding key, written by the batch that first saw it."""
+    return read_batches(spark, f"{table_path.rstrip('/')}/{ALERTS}", _ALERT)
 
 
 # ---------------------------------------------------------------- anonymous links
@@ -219,6 +254,8 @@ def anonymous_link_counts(spark: SparkSession, source: str, sites: DataFrame, ta
         write_batch(partial, table_path, batch_id)
 
     run_until_caught_up(link_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+    merge_batches(spark, table_path, _LINK_PARTIAL,
+                  lambda partials: partials.groupBy("day", "new_label", "site_id").agg(F.sum("links").alias("links")))
     return anonymous_links_table(spark, table_path)
 
 

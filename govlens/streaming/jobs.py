@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from govlens.plans.common import cleaned_sites
 from govlens.session import lasting_output_dir
 from govlens.sources import table_path
-from govlens.streaming import ingest
+from govlens.streaming import ingest, labels
 
 
 def _paths(spark: SparkSession, job: str, data_dir: str, output_dir: str | None) -> tuple[str, str]:
@@ -48,3 +48,13 @@ def anonymous_link_stream(spark: SparkSession, data_dir: str,
     table, checkpoint = _paths(spark, "anonymous_link_stream", data_dir, output_dir)
     return ingest.anonymous_link_counts(spark, _source(data_dir, "sharing_links"),
                                         cleaned_sites(spark, data_dir), table, checkpoint)
+
+
+def output_label_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    table, checkpoint = _paths(spark, "output_label_stream", data_dir, output_dir)
+    return labels.output_labels(spark, _source(data_dir, "output_lineage"), cleaned_sites(spark, data_dir), table, checkpoint)
+
+
+def link_review_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    table, checkpoint = _paths(spark, "link_review_stream", data_dir, output_dir)
+    return labels.link_decisions(spark, _source(data_dir, "sharing_links"), _source(data_dir, "site_reviews"), table, checkpoint)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from govlens.plans.sql_parts import CLEAN_SITES, HIGHEST_LABELS, clean_count, with_ctes
+from govlens.plans.sql_parts import CLEAN_SITES, HIGHEST_LABELS, clean_count, strip, with_ctes
 
 DETECTION_STREAM_INGEST_SQL = f"""
 SELECT site_id, detection_type, match_count, sample_context,
@@ -30,3 +30,14 @@ FROM sharing_links l LEFT JOIN highest_labels s
   ON s.site_id = l.site_id
 WHERE l.link_type = 'anonymous' AND (s.new_label IS NULL OR s.new_label <> 'Public')
 GROUP BY ALL"""
+
+LINK_REVIEW_STREAM_SQL = f"""
+WITH reviews AS (
+  SELECT site_id, CASE lower({strip('target_label')}) WHEN 'public' THEN 'Public' WHEN 'internal' THEN 'Internal'
+    WHEN 'confidential' THEN 'Confidential' WHEN 'restricted' THEN 'Restricted' END AS reviewed_label
+  FROM site_reviews
+)
+SELECT l.site_id, l.created_by, l.target_external_domain, l.created_at, r.reviewed_label,
+       CASE WHEN r.reviewed_label IS NULL THEN 'review' ELSE 'revoke' END AS action
+FROM sharing_links l LEFT JOIN reviews r ON r.site_id = l.site_id
+WHERE l.link_type = 'anonymous' AND r.reviewed_label IS DISTINCT FROM 'Public'"""
