@@ -16,6 +16,7 @@ are dropped, one of several rows with the same ``doc_id`` and text stays.
 from __future__ import annotations
 
 import hashlib
+import os
 import pickle
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -91,7 +92,7 @@ def grace_groups(records: Iterable[Record], table_bytes: int = TABLE_BYTES, leve
             if len(table.records) > before:
                 size += len(record[1]) + 200
             if size > table_bytes and len(table.records) > 1 and level < 16:
-                spills = [tempfile.TemporaryFile() for _ in range(FANOUT)]  # removed when closed
+                spills = [tempfile.TemporaryFile(dir=_spill_folder()) for _ in range(FANOUT)]  # removed when closed
                 for known in table.records:
                     _spill(spills, known, level)
                 table = TextTable()
@@ -106,6 +107,11 @@ def grace_groups(records: Iterable[Record], table_bytes: int = TABLE_BYTES, leve
             yield from grace_groups(_unspill(file), table_bytes, level + 1)
 
 
+def _spill_folder() -> str | None:
+    """A local folder that Spark gives its workers for such files, if it names one that exists."""
+    return next((d for d in os.environ.get("SPARK_LOCAL_DIRS", "").split(",") if os.path.isdir(d)), None)
+
+
 def _spill(files: list, record: Iterable, level: int) -> None:
     record = tuple(record)
     digit = record[0][level // 2] >> (4 if level % 2 == 0 else 0) & 15

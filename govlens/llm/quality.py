@@ -7,7 +7,8 @@ matter; a fixed threshold decides every document alike.
 
 Empty and null texts have no words and fail the base rule. Without trusted texts every
 ratio is 0, and only the base rule decides. Ties do not arise: equal texts get equal
-results.
+results. An empty table gives an empty result. Input columns with the name of a new one are
+replaced.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ change of weight below one node moves rows only into or out of that node's subtr
 new shard stands in a region of its own, so rows move to it alone.
 
 The key alone decides; rows with equal or null keys go to the same shard. Slots number
-the rows of a shard from 0 without gaps, in an order fixed by the rows themselves.
+the rows of a shard from 0 without gaps, in an order fixed by the rows themselves. An empty
+table gives an empty result, and columns besides key and text are left out.
 """
 
 from __future__ import annotations

@@ -8,7 +8,12 @@ payload against its digest, so damage is found and never returned.
 Of records with equal payloads of at least 1,000 bytes, the one with the largest id is
 the response and the others revisit it; shorter payloads are always responses. A null
 payload counts as empty, a null address leaves its header line out, and line breaks in
-an address become spaces. Rows that repeat an id are records of their own.
+an address become spaces. Rows that repeat an id are records of their own. An empty table
+gives an empty archive.
+
+The date is an argument, the same for all records. Record ids are unique within an archive,
+not between archives. A record's body is the payload itself, without the header lines of the
+answer it came in, so tools that expect a whole HTTP message need those added.
 """
 
 from __future__ import annotations
