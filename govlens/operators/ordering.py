@@ -13,14 +13,16 @@ def with_running_totals(rows: DataFrame, order: list[Column], totals: dict[str,
     """Number the rows in ``order`` from 1, and add running sums.
 
     ``totals`` names each new column and the whole-number column it sums. ``order`` must
-    tell all rows apart. Rows are dealt into ranges of the order, so each task ranks its own
-    range; only one row of sums for each range goes through a single task.
+    tell all rows apart. Rows are dealt into ranges of the order, and each task ranks its own
+    range; the driver only adds up one row of sums for each range.
     """
     ranged = staged(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
-    counted = ranged.groupBy("_range").agg(F.count("*").alias("_rows"), *[F.sum(c).alias(f"_{n}") for n, c in totals.items()])
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    before = counted.select("_range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c)
-                                        for c in counted.columns if c != "_range"])
+    sums = ranged.groupBy("_range").agg(F.count("*").alias("_rows"), *[F.sum(c).alias(f"_{n}") for n, c in totals.items()])
+    starts, so_far = [], [0] * (1 + len(totals))
+    for found in sorted(sums.collect()):  # one row for each range
+        starts.append((found[0], *so_far))
+        so_far = [a + b for a, b in zip(so_far, found[1:], strict=True)]
+    before = rows.sparkSession.createDataFrame(starts, ", ".join(f"`{c}` long" for c in sums.columns))
     inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.join(before, "_range").select(
         (F.col("_rows") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))).alias(position), *rows.columns,

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from govlens.functions.dates import STRICT_DATE_FORMATS, iso_date_text
 from govlens.operators import access, detections, licensing, names, sharing, sites
-from govlens.operators.aliases import suggest_aliases
 from govlens.operators.risk import label_coverage as coverage_of
 from govlens.plans.common import cleaned_licenses, cleaned_sites, table, write_report
 from govlens.plans.sql_parts import (
@@ -110,14 +109,6 @@ def resolve_duplicate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.resolve_duplicate_sites(cleaned_sites(spark, data_dir))
 
 
-def department_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Department spellings of accounts and sites that the alias table lacks, each with the
-    department it probably means."""
-    used = table(spark, data_dir, "license_assignments").select("department").unionAll(
-        table(spark, data_dir, "site_departments").select("department"))
-    return suggest_aliases(used, table(spark, data_dir, "dept_aliases"))
-
-
 def near_equal_site_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites of one owner whose names differ by two edits at most, for a person to confirm."""
     return names.near_equal_site_names(cleaned_sites(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from govlens.operators.aliases import alignment, suggest_aliases
-from govlens.plans import audit
+from govlens.plans import learning
 from govlens.plans.common import table
 
 
@@ -28,7 +28,7 @@ def test_aliases_taken_out_are_suggested_again(spark, sf_small):
 
 def test_unknown_spellings_of_the_exports(spark, odd_dir):
     known = {a.strip().lower() for r in table(spark, odd_dir, "dept_aliases").collect() for a in r}
-    found = audit.department_alias_suggestions(spark, odd_dir).collect()
+    found = learning.department_alias_suggestions(spark, odd_dir).collect()
     typed = [r.department for name in ("license_assignments", "site_departments") for r in table(spark, odd_dir, name).collect()]
     keys = [d.strip().lower() for d in typed if d and d.strip()]
     assert {r.spelling: r.uses for r in found} == {k: keys.count(k) for k in set(keys) - known}
