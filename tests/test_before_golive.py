@@ -150,6 +150,14 @@ def test_copied_passages(spark):
     assert {r.doc_id: tuple(r)[2:] for r in found.collect()} == _copied(enumerate(texts), protected)
 
 
+def test_passages_are_never_broadcast(spark):
+    text = " ".join(f"w{n}" for n in range(25))
+    docs = spark.createDataFrame([(1, "S-1", text, "Restricted")], "doc_id long, site_id string, text string, effective_label string")
+    found = copied_passages(docs, docs)
+    assert "BroadcastHashJoin [h1" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(1, "S-1", 25, 25, "Restricted")]
+
+
 def test_copied_passages_of_the_exports(spark, sf_mid):
     index = {r.doc_id: r for r in golive.assistant_document_index(spark, sf_mid).collect()}
     docs = table(spark, sf_mid, "doc_texts").collect()
