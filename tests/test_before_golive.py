@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from govlens.functions.decoding import repaired
-from govlens.operators.names import near_equal_site_names
+from govlens.operators.names import FEW_NAMES, near_equal_site_names
 from govlens.operators.ordering import with_running_totals
 from govlens.operators.passages import copied_passages
 from govlens.operators.secrets import key_hashes
@@ -93,6 +93,22 @@ def test_near_equal_names_lose_no_pair(spark):
     assert set(found.values()) == {0, 1, 2}
 
 
+def test_near_equal_names_are_never_broadcast(spark):
+    sites = spark.createDataFrame([("S-1", "budget drafts", "a@x"), ("S-2", "budget draft", "a@x")], "site_id string, site_name string, owner string")
+    found = near_equal_site_names(sites)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("S-1", "S-2", 1)]
+
+
+def test_near_equal_names_of_one_large_owner(spark):
+    pick = random.Random(3)
+    rows = [(f"S-{n:03}", "".join(pick.choices("ab", k=pick.randint(9, 13))), pick.choice(["a@x", "a@x", "a@x", f"{n % 9}@x"]))
+            for n in range(500)]  # one owner has more names than are compared each with each
+    sites = spark.createDataFrame(rows, "site_id string, site_name string, owner string")
+    assert len({r[1] for r in rows if r[2] == "a@x"}) > FEW_NAMES
+    assert {(r.site_a, r.site_b): r.edits for r in near_equal_site_names(sites).collect()} == _name_pairs(sites.collect())
+
+
 def _keys(text):
     def entropy(k):
         return -sum(n / len(k) * math.log2(n / len(k)) for n in Counter(k).values())
